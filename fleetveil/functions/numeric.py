@@ -62,4 +62,5 @@ def percent_label(x: Column, digits: int = 2) -> Column:
     gives ``50\\%``.  ``x`` is the share in [0, 1].
     """
     pattern = "#." + "#" * digits if digits > 0 else "#"
-    return F.concat(F.format_number(x * F.lit(100.0), pattern), F.lit("\\%"))
+    text = F.call_function("format_number", x * F.lit(100.0), F.lit(pattern))
+    return F.concat(text, F.lit("\\%"))

@@ -23,7 +23,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetveil.functions.noise import beta_draw, beta_shape, noise_key, uniform
+from fleetveil.functions.noise import beta_shape, noise_key, uniform
 from fleetveil.functions.timefmt import entropy
 
 GRID_SIDE = 10
@@ -114,32 +114,59 @@ def probability_matrix(spark: SparkSession, n: int = 100, gamma: float = 10.0) -
     It depends only on (n, gamma); n <= MAX_RANKS bounds it at 40,000
     doubles.  Entry ``r * n + e`` is ``P(e | r)`` (0 on the diagonal).
     """
-    _check_n(n)
-    rows = rank_probabilities(spark, n, gamma).collect()
-    dense = [0.0] * (n * n)
-    for row in rows:
-        dense[row["r"] * n + row["e"]] = float(row["prob"])
-    return F.from_json(F.lit(json.dumps(dense)), "array<double>")
+    return F.from_json(F.lit(json.dumps(_dense_matrix(spark, n, gamma))), "array<double>")
 
 
-def _rank_of_draw(x: Column, n: int, anchor: int) -> Column:
-    bin_ = F.least(F.floor(x * F.lit(float(n - 1))), F.lit(n - 2)).cast("int")
-    return F.when(bin_ >= F.lit(anchor), bin_ + F.lit(1)).otherwise(bin_)
+_MATRICES: dict[tuple[int, float], list[float]] = {}
 
 
-def trial_ranks(key: Column, n: int, k: int, m: int, gamma: float,
-                anchor: int) -> Column:
+def _dense_matrix(spark: SparkSession, n: int, gamma: float) -> list[float]:
+    _check_n(n)
+    key = (n, float(gamma))
+    if key not in _MATRICES:
+        rows = rank_probabilities(spark, n, gamma).collect()
+        dense = [0.0] * (n * n)
+        for row in rows:
+            dense[row["r"] * n + row["e"]] = float(row["prob"])
+        _MATRICES[key] = dense
+    return _MATRICES[key]
+
+
+def rank_sampler(u: Column, probs: list[float], n: int, anchor: int) -> Column:
+    """The rank drawn by uniform ``u`` when ``anchor`` is the real rank.
+
+    Inverse-transform sampling over the ranks e != anchor with chances
+    ``P(e | anchor)``: exactly the distribution of binning a ``B_anchor``
+    draw, evaluated as a balanced comparison tree (about log2(n) lazy
+    comparisons per draw, no rejection loop).
+    """
+    ranks = [e for e in range(n) if e != anchor]
+    cum, total = [], 0.0
+    for e in ranks:
+        total += probs[anchor * n + e]
+        cum.append(total)
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(ranks[lo])
+        mid = (lo + hi) // 2
+        return F.when(u <= F.lit(cum[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
+    return tree(0, len(ranks) - 1)
+
+
+def trial_ranks(spark: SparkSession, key: Column, n: int, k: int, m: int,
+                gamma: float, anchor: int) -> Column:
     """``m`` trials, each an ascending array of ``k - 1`` distinct ranks.
 
-    A trial draws from ``B_anchor`` until it has ``k - 1`` distinct ranks.
-    After ``MAX_DRAWS`` draws (a chance far below 1e-40 for the defaults)
-    the ranks nearest the anchor that are still unused fill the gap, so
-    the result is always complete and deterministic.
+    A trial draws ranks from ``B_anchor`` (binned, anchor skipped) until it
+    has ``k - 1`` distinct ones.  After ``MAX_DRAWS`` draws (a chance far
+    below 1e-40 for the defaults) the ranks nearest the anchor that are
+    still unused fill the gap, so the result is always complete and
+    deterministic.
     """
     if not (2 <= k <= n and m >= 1):
         raise ValueError("require 2 <= k <= n and m >= 1")
-    a, b = beta_shape(anchor / (n - 1), gamma)
-    alpha, beta = F.lit(float(a)), F.lit(float(b))
+    probs = _dense_matrix(spark, n, gamma)
     nearest = sorted((r for r in range(n) if r != anchor),
                      key=lambda r: (abs(r - anchor), r))
     fill = F.array(*[F.lit(r) for r in nearest])
@@ -147,9 +174,9 @@ def trial_ranks(key: Column, n: int, k: int, m: int, gamma: float,
 
     def one_trial(t):
         def step(acc, d):
-            x = beta_draw(alpha, beta, key, t, d)
+            rank = rank_sampler(uniform(key, t, d), probs, n, anchor)
             return F.when(F.size(acc) >= F.lit(k - 1), acc).otherwise(
-                F.array_distinct(F.array_append(acc, _rank_of_draw(x, n, anchor))))
+                F.array_distinct(F.array_append(acc, rank)))
         drawn = F.aggregate(F.sequence(F.lit(0), F.lit(MAX_DRAWS - 1)), empty, step)
         full = F.when(F.size(drawn) >= F.lit(k - 1), drawn).otherwise(
             F.concat(drawn, F.slice(F.filter(fill, lambda r: ~F.array_contains(drawn, r)),
@@ -174,7 +201,7 @@ def dummy_key(seed: int) -> Column:
 def dummy_trials(readings: DataFrame, k: int = 3, m: int = 15, gamma: float = 10.0,
                  anchor: int = DEFAULT_ANCHOR, seed: int = 0, n: int = 100) -> DataFrame:
     """One row per reading and trial with the trial's ranks, ascending."""
-    trials = trial_ranks(dummy_key(seed), n, k, m, gamma, anchor)
+    trials = trial_ranks(readings.sparkSession, dummy_key(seed), n, k, m, gamma, anchor)
     return (readings.select("vehicle_id", "seq", F.posexplode(trials).alias("trial", "ranks"))
             .select("vehicle_id", "seq", F.col("trial").cast("int").alias("trial"), "ranks"))
 
@@ -187,7 +214,7 @@ def best_trial(spark: SparkSession, k: int = 3, m: int = 15, gamma: float = 10.0
     smallest trial number.  ``array_max`` over structs picks it in-row.
     """
     probs = probability_matrix(spark, n, gamma)
-    trials = trial_ranks(dummy_key(seed), n, k, m, gamma, anchor)
+    trials = trial_ranks(spark, dummy_key(seed), n, k, m, gamma, anchor)
 
     def scored(ranks, i):
         members = F.concat(F.array(F.lit(anchor)), ranks)

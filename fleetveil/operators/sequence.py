@@ -65,34 +65,40 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str],
     w_excl = w.rowsBetween(Window.unboundedPreceding, -1)
     order_key = F.struct(*[F.col(c) for c in order])
 
-    local = df
+    # Every summary reads a window output, so Catalyst cannot push the
+    # aggregate below the window: both branches then share one shuffle of
+    # the input (exchange reuse) and an expensive input is computed once.
     needs_edges = any(s.kind in ("prev", "next") for s in scans.values())
+    window_cols = {}
     if needs_edges:
-        local = (local
-                 .withColumn(_FIRST, F.lag(F.lit(1)).over(w).isNull())
-                 .withColumn(_LAST, F.lead(F.lit(1)).over(w).isNull()))
+        window_cols[_FIRST] = F.lag(F.lit(1)).over(w).isNull()
+        window_cols[_LAST] = F.lead(F.lit(1)).over(w).isNull()
     aggs = []
     for name, s in scans.items():
         loc = f"_l_{name}"
+        lc = F.col(loc)
         if s.kind == "sum":
-            local = local.withColumn(loc, F.sum(s.expr).over(w_incl))
-            aggs.append(F.sum(s.expr).alias(f"_b_{name}"))
+            window_cols[loc] = F.sum(s.expr).over(w_incl)
+            agg = F.max_by(lc, order_key)
         elif s.kind == "count":
-            local = local.withColumn(loc, F.row_number().over(w))
-            aggs.append(F.count(F.lit(1)).alias(f"_b_{name}"))
-        elif s.kind in ("last", "prev_last"):
-            frame = w_incl if s.kind == "last" else w_excl
-            local = local.withColumn(loc, F.last(s.expr, True).over(frame))
-            aggs.append(F.max_by(s.expr, F.when(s.expr.isNotNull(), order_key))
-                        .alias(f"_b_{name}"))
+            window_cols[loc] = F.row_number().over(w)
+            agg = F.max(lc)
+        elif s.kind == "last":
+            window_cols[loc] = F.last(s.expr, True).over(w_incl)
+            agg = F.max_by(lc, order_key)
+        elif s.kind == "prev_last":
+            window_cols[loc] = F.last(s.expr, True).over(w_excl)
+            agg = F.max_by(F.coalesce(s.expr, lc), order_key)
         elif s.kind == "prev":
-            local = local.withColumn(loc, F.lag(s.expr).over(w))
-            aggs.append(F.max_by(s.expr, order_key).alias(f"_b_{name}"))
+            window_cols[loc] = F.lag(s.expr).over(w)
+            agg = F.max_by(F.when(F.col(_LAST), s.expr), F.when(F.col(_LAST), order_key))
         elif s.kind == "next":
-            local = local.withColumn(loc, F.lead(s.expr).over(w))
-            aggs.append(F.min_by(s.expr, order_key).alias(f"_b_{name}"))
+            window_cols[loc] = F.lead(s.expr).over(w)
+            agg = F.max_by(F.when(F.col(_FIRST), s.expr), F.when(F.col(_FIRST), order_key))
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
+        aggs.append(agg.alias(f"_b_{name}"))
+    local = df.withColumns(window_cols)
 
     # Summaries are computed from the windowed rows, which are already
     # hash-partitioned by (keys, bucket): the aggregate adds no shuffle.
@@ -114,6 +120,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str],
     carry = summary.select(*part, *carry_cols)
 
     out = local.join(carry, on=part, how="inner")
+    values = {}
     for name, s in scans.items():
         loc, car = F.col(f"_l_{name}"), F.col(f"_c_{name}")
         if s.kind in ("sum", "count"):
@@ -124,7 +131,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str],
             val = F.when(F.col(_FIRST), car).otherwise(loc)
         else:
             val = F.when(F.col(_LAST), car).otherwise(loc)
-        out = out.withColumn(name, val)
+        values[name] = val
+    out = out.withColumns(values)
     drop = [_BKT] + [f"_l_{n}" for n in scans] + [f"_c_{n}" for n in scans]
     if needs_edges:
         drop += [_FIRST, _LAST]

@@ -22,9 +22,13 @@ def build_session(master: str | None = None, app: str = "fleetveil",
     cluster leave ``master`` unset and let spark-submit decide.
     """
     builder = SparkSession.builder.appName(app)
+    settings = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+        if master.startswith("local"):
+            # Local mode runs every task inside the driver JVM.
+            settings["spark.driver.memory"] = "8g"
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -75,3 +79,27 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, arc)
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Cut the plan at a stage boundary and return the stored result.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``, shared
+    storage) the rows are written there once as parquet and read back, so
+    the lineage is cut: a lost executor never forces a recomputation from
+    the raw logs, and later stages plan against a plain table scan.
+    Without one the rows are persisted (memory, spilling to disk); a lost
+    block is then recomputed from its lineage.
+    """
+    import uuid
+
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getCheckpointDir()
+    if not root:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{root.rstrip('/')}/fleetveil-stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

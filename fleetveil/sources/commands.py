@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fleetveil.functions.numeric import COMMAND_ID_PATTERN, strict_int
 from fleetveil.operators.dims import broadcast_if_small
-from fleetveil.sources.catalog import known_ids
 
 COMMAND_COLUMNS = ["vehicle_id", "seq", "cmd_ts", "msg_ts", "verb",
                    "location_id", "image_id", "speed_id", "target"]
@@ -58,14 +57,17 @@ def _resolved(commands: DataFrame, catalog: DataFrame) -> DataFrame:
     The catalog side is broadcast after a size check.
     """
     df = _typed(commands)
+    ids = broadcast_if_small(catalog.select("kind", F.col("policy_id").cast("int")
+                                            .alias("policy_id")).distinct())
     for kind, raw, out in (("LOCATION", "_loc", "location_id"),
                            ("IMAGE", "_img", "image_id"),
                            ("SPEED", "_spd", "speed_id")):
-        ids = broadcast_if_small(known_ids(catalog, kind)
-                                 .select(F.col("policy_id").alias(out),
-                                         F.lit(True).alias(f"_{out}_known")))
-        df = df.join(ids, df[raw] == ids[out], "left").drop(out)
-        df = df.withColumn(out, F.when(F.col(f"_{out}_known"), F.col(raw)))
+        known = ids.where(F.col("kind") == kind).select(
+            F.col("policy_id").alias(out), F.lit(True).alias(f"_{out}_known"))
+        df = df.join(known, df[raw] == known[out], "left").drop(out)
+    df = df.withColumns({out: F.when(F.col(f"_{out}_known"), F.col(raw))
+                         for raw, out in (("_loc", "location_id"), ("_img", "image_id"),
+                                          ("_spd", "speed_id"))})
     unknown = (F.col("verb") == "change") & F.col("_reason").isNull() & (
         F.col("location_id").isNull() | F.col("image_id").isNull()
         | F.col("speed_id").isNull())
