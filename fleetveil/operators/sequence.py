@@ -38,6 +38,7 @@ class Scan:
       ``prev_last`` last non-null ``expr`` strictly before the row
       ``prev``      ``expr`` of the previous row (null for the first)
       ``next``      ``expr`` of the next row (null for the last)
+      ``prev_max``  largest ``expr`` strictly before the row
     """
 
     kind: str
@@ -54,7 +55,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str],
                  bucket: Column, scans: dict[str, Scan]) -> DataFrame:
     """Add one column per entry of ``scans``.
 
-    ``keys`` must be non-null; ``order`` lists ascending sort columns that
+    ``keys`` must be non-null (an empty list scans the whole table, still
+    split by bucket); ``order`` lists ascending sort columns that
     make the order total within a key; ``bucket`` must not decrease along
     that order.
     """
@@ -95,6 +97,9 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str],
         elif s.kind == "next":
             window_cols[loc] = F.lead(s.expr).over(w)
             agg = F.max_by(F.when(F.col(_FIRST), s.expr), F.when(F.col(_FIRST), order_key))
+        elif s.kind == "prev_max":
+            window_cols[loc] = F.max(s.expr).over(w_excl)
+            agg = F.max(F.greatest(s.expr, lc))
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
         aggs.append(agg.alias(f"_b_{name}"))
@@ -114,6 +119,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str],
             c = F.last(b, True).over(before)
         elif s.kind == "prev":
             c = F.lag(b).over(wb)
+        elif s.kind == "prev_max":
+            c = F.max(b).over(before)
         else:
             c = F.lead(b).over(wb)
         carry_cols.append(c.alias(f"_c_{name}"))
@@ -129,6 +136,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str],
             val = F.coalesce(loc, car)
         elif s.kind == "prev":
             val = F.when(F.col(_FIRST), car).otherwise(loc)
+        elif s.kind == "prev_max":
+            val = F.greatest(loc, car)
         else:
             val = F.when(F.col(_LAST), car).otherwise(loc)
         values[name] = val

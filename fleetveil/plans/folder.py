@@ -10,15 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetveil import tables as T
+from fleetveil.operators import frames as fr
+from fleetveil.operators import joins as jn
+from fleetveil.operators import latency as lat
 from fleetveil.operators import location as loc
 from fleetveil.operators import policy as pol
+from fleetveil.operators import popularity as pop
+from fleetveil.operators import routing as rt
 from fleetveil.operators import switches as sw
 from fleetveil.operators import trails
 from fleetveil.operators.speed import speed_walk as _speed_walk
+from fleetveil.plans import frame_release as frl
+from fleetveil.plans import fused_release as fu
 from fleetveil.plans import gps_release as gps
 from fleetveil.plans import reports
 from fleetveil.sources import catalog as cat
+from fleetveil.sinks import publish as pub
 from fleetveil.sources import commands as cmd
+from fleetveil.sources import drives as dr
+from fleetveil.sources import frame_files as ff
 from fleetveil.sources import gps as gsrc
 
 DEFAULT_SEED = 20260302
@@ -217,3 +227,181 @@ def release_audit(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> D
     """Privacy laws checked on the GPS job's release."""
     job = _gps_job(spark, root, seed)
     return reports.release_audit(job.released, job.decided)
+
+
+# --- frames --------------------------------------------------------------------
+
+def _frames(spark, root):
+    return _read(spark, root, T.CAMERA_FRAMES)
+
+
+def _scenes(spark, root):
+    return _read(spark, root, T.SCENE_CLASSES)
+
+
+def frames_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Pixel rows (BGR) of every decodable frame."""
+    return fr.frames_decode(_frames(spark, root))
+
+
+def frames_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded frames encoded back to PNG."""
+    return fr.frames_encode(fr.frames_decode(_frames(spark, root)))
+
+
+def class_mask(spark: SparkSession, root: str) -> DataFrame:
+    """Per-frame mask of the scenery to hide."""
+    return fr.class_mask(_frames(spark, root), _scenes(spark, root))
+
+
+def frames_blackout(spark: SparkSession, root: str) -> DataFrame:
+    """Hidden scenery turned black."""
+    return fr.masked_technique(_frames(spark, root), _scenes(spark, root), "blackout")
+
+
+def frames_pixelate(spark: SparkSession, root: str) -> DataFrame:
+    """Hidden scenery replaced by 50 x 50 cells."""
+    return fr.masked_technique(_frames(spark, root), _scenes(spark, root), "pixelate",
+                               {"cells": 50})
+
+
+def frames_blur(spark: SparkSession, root: str) -> DataFrame:
+    """Hidden scenery replaced by a 50 x 50 box blur."""
+    return fr.masked_technique(_frames(spark, root), _scenes(spark, root), "blur",
+                               {"kernel": 50})
+
+
+def frames_resize(spark: SparkSession, root: str) -> DataFrame:
+    """Every decodable frame rescaled to 8 x 6."""
+    return fr.frames_resize(_frames(spark, root), 8, 6)
+
+
+def rejected_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames that cannot be anonymised safely, with the reason."""
+    return fr.rejected_frames(_frames(spark, root), _scenes(spark, root))
+
+
+def frame_folder_scan(spark: SparkSession, root: str) -> DataFrame:
+    """PNG frame files keyed by numeric stem, in capture order."""
+    return ff.frame_folder_scan(_frames(spark, root)).drop("content")
+
+
+def publish_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frame messages per vehicle in capture order."""
+    return pub.frame_messages(ff.frame_folder_scan(_frames(spark, root)))
+
+
+def _frame_job(spark, root, mode):
+    return frl.frame_release(spark, _frames(spark, root), _read(spark, root, T.USER_COMMANDS),
+                             _read(spark, root, T.TECHNIQUE_CATALOG), _scenes(spark, root),
+                             mode)
+
+
+def frame_release(spark: SparkSession, root: str) -> DataFrame:
+    """Released frames of the camera privacy job."""
+    return _frame_job(spark, root, "gated").released.select(
+        "frame_id", "vehicle_id", "frame_ts", "content")
+
+
+def frame_release_honor_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Released frames with the owner's chosen image technique."""
+    return _frame_job(spark, root, "honor_ids").released.select(
+        "frame_id", "vehicle_id", "frame_ts", "image_policy", "content")
+
+
+# --- joins and fusion ----------------------------------------------------------------
+
+def reading_frame_left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with every frame taken 0 to 2 s after them (or nulls)."""
+    return jn.reading_frame_pairs(_readings(spark, root),
+                                  fr.distinct_frames(_frames(spark, root)), 2.0, "left")
+
+
+def reading_frame_inner_join(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with the frames taken within one minute after them."""
+    return jn.reading_frame_pairs(_readings(spark, root),
+                                  fr.distinct_frames(_frames(spark, root)), 60.0, "inner")
+
+
+def one_frame_per_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with its earliest frame within 2 s, or nulls."""
+    r = _readings(spark, root).select("vehicle_id", "seq", "ts")
+    return jn.one_frame_per_reading(r, fr.distinct_frames(_frames(spark, root)), 2.0)
+
+
+def frame_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle, the share of readings that find a frame."""
+    return jn.frame_match_rate(one_frame_per_reading(spark, root))
+
+
+def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with re-sent payloads removed."""
+    return fu.stream_dedup(gsrc.readings_with_payload(_read(spark, root, T.GPS_MESSAGES)))
+
+
+def fused_release(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Released rows of the fused job."""
+    return fu.fused_release(spark, _read(spark, root, T.GPS_MESSAGES), _frames(spark, root),
+                            _read(spark, root, T.USER_COMMANDS),
+                            _read(spark, root, T.TECHNIQUE_CATALOG), _scenes(spark, root),
+                            seed=seed).released
+
+
+def policy_gated_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames admitted once the owner switched speed to the walk."""
+    return rt.policy_gated_frames(_frames(spark, root), _history(spark, root))
+
+
+def route_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Which sensor stream flows per record, by the owner's flags."""
+    return rt.route_streams(_readings(spark, root), _frames(spark, root), _history(spark, root))
+
+
+def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readings too late for a two-second event-time watermark."""
+    return rt.late_row_report(_readings(spark, root))
+
+
+# --- files, logs and catalogs --------------------------------------------------------
+
+def drive_folder_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trace from recorded drive folders."""
+    return dr.drive_folder_ingest(_read(spark, root, T.DRIVE_FILES))
+
+
+def publish_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One GPS message per recorded sample, in sample order."""
+    return pub.trace_messages(dr.drive_folder_ingest(_read(spark, root, T.DRIVE_FILES)))
+
+
+def stage_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Stage durations of every valid timer line."""
+    return lat.stage_latency(_read(spark, root, T.TIMER_LOG))
+
+
+def latency_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-run stage latency summary in ms."""
+    return lat.latency_summary(lat.stage_latency(_read(spark, root, T.TIMER_LOG)))
+
+
+def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate stage latency percentiles across runs."""
+    return lat.latency_quantiles_approx(lat.stage_latency(_read(spark, root, T.TIMER_LOG)))
+
+
+def redeploy_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of attaching and detaching streams."""
+    return lat.redeploy_summary(_read(spark, root, T.REDEPLOY_LOG))
+
+
+def popularity_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Places ranked by use, least used first, per catalog."""
+    return pop.popularity_rank(_read(spark, root, T.PLACE_CATALOG))
+
+
+def popularity_update(spark: SparkSession, root: str) -> DataFrame:
+    """Use counts after counting each reading's nearest place once."""
+    places = _read(spark, root, T.PLACE_CATALOG)
+    releases = pop.nearest_place_releases(_readings(spark, root),
+                                          _read(spark, root, T.VEHICLE_HOMES), places)
+    return pop.popularity_update(places, releases)
