@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def epoch_to_timestamp(seconds: Column, unit: str = "s") -> Column:
     """Sensor epoch time to a timestamp, rounded to the microsecond.
 
-    ``unit="ms"`` reads the number as milliseconds, which reproduces the
-    1970 dates of a pipeline that mistook seconds for milliseconds.
+    ``unit="ms"`` reads the number as whole milliseconds (the fraction is
+    cut), which reproduces the 1970 dates of a pipeline that mistook
+    seconds for milliseconds.
     """
-    scale = {"s": 1e6, "ms": 1e3, "us": 1.0}[unit]
+    if unit == "ms":
+        return F.timestamp_millis(seconds.try_cast("bigint"))
+    scale = {"s": 1e6, "us": 1.0}[unit]
     micros = F.round(seconds * F.lit(scale)).try_cast("bigint")
     return F.timestamp_micros(micros)
 
