@@ -30,6 +30,7 @@ from fleetveil.sources import commands as cmd
 from fleetveil.sources import drives as dr
 from fleetveil.sources import frame_files as ff
 from fleetveil.sources import gps as gsrc
+from fleetveil.streaming import runs
 
 DEFAULT_SEED = 20260302
 
@@ -405,3 +406,17 @@ def popularity_update(spark: SparkSession, root: str) -> DataFrame:
     releases = pop.nearest_place_releases(_readings(spark, root),
                                           _read(spark, root, T.VEHICLE_HOMES), places)
     return pop.popularity_update(places, releases)
+
+
+# --- streams -------------------------------------------------------------------------
+
+def gps_message_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The GPS topic landed by the ingest stream, run in two legs."""
+    return runs.run_gps_ingest(spark, root).select("vehicle_id", "seq", "msg_ts", "payload")
+
+
+def command_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The state history kept by the command stream, run in two legs."""
+    return runs.run_command_state_stream(spark, root).select(
+        "vehicle_id", "seq", "cmd_ts", "location_id", "image_id", "speed_id", "speed_on",
+        "camera_on")

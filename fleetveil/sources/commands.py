@@ -23,7 +23,7 @@ COMMAND_COLUMNS = ["vehicle_id", "seq", "cmd_ts", "msg_ts", "verb",
 TARGETS = ("speed", "camera")
 
 
-def _typed(commands: DataFrame) -> DataFrame:
+def _typed(commands: DataFrame, dedup: bool = True) -> DataFrame:
     line = F.col("line")
     fields = F.split(line, ",", -1)
     is_change = line.startswith("change")
@@ -38,7 +38,8 @@ def _typed(commands: DataFrame) -> DataFrame:
               .when(is_change & ~ids_ok, F.lit("bad_fields"))
               .when(is_situation & (F.size(fields) < 2), F.lit("bad_fields"))
               .when(is_situation & ~target.isin(*TARGETS), F.lit("unknown_target")))
-    return (commands.dropDuplicates(["vehicle_id", "seq"])
+    src = commands.dropDuplicates(["vehicle_id", "seq"]) if dedup else commands
+    return (src
             .select("vehicle_id", "seq", "cmd_ts", "msg_ts", "line",
                     reason.alias("_reason"),
                     F.when(is_change, F.lit("change"))
@@ -49,14 +50,14 @@ def _typed(commands: DataFrame) -> DataFrame:
                     F.when(is_situation, target).alias("target")))
 
 
-def _resolved(commands: DataFrame, catalog: DataFrame) -> DataFrame:
+def _resolved(commands: DataFrame, catalog: DataFrame, dedup: bool = True) -> DataFrame:
     """Typed commands with ids checked against the catalog.
 
     Adds ``location_id``, ``image_id``, ``speed_id`` (null when unknown)
     and ``reason`` (``unknown_id`` for a change naming an unknown id).
     The catalog side is broadcast after a size check.
     """
-    df = _typed(commands)
+    df = _typed(commands, dedup)
     ids = broadcast_if_small(catalog.select("kind", F.col("policy_id").cast("int")
                                             .alias("policy_id")).distinct())
     for kind, raw, out in (("LOCATION", "_loc", "location_id"),
@@ -75,9 +76,13 @@ def _resolved(commands: DataFrame, catalog: DataFrame) -> DataFrame:
                          .otherwise(F.col("_reason")))
 
 
-def parse_commands(commands: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Valid command lines, typed; unknown ids become null (unchanged)."""
-    df = _resolved(commands, catalog)
+def parse_commands(commands: DataFrame, catalog: DataFrame, dedup: bool = True) -> DataFrame:
+    """Valid command lines, typed; unknown ids become null (unchanged).
+
+    ``dedup=False`` leaves repeated deliveries in (for streams, where the
+    stateful step downstream drops them with bounded state).
+    """
+    df = _resolved(commands, catalog, dedup)
     ok = F.col("reason").isNull() | (F.col("reason") == "unknown_id")
     return df.where(ok).select(
         "vehicle_id", "seq", "cmd_ts", "msg_ts", "verb",
