@@ -65,13 +65,15 @@ def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
                      x.cast("double"), a.cast("double"), b.cast("double")).cast("double")
 
 
-def bin_mass(r: Column, e: Column, n: int, gamma: float) -> Column:
-    """Chance that rank ``e`` is drawn when ``r`` is the real rank."""
-    mode = r.cast("double") / F.lit(float(n - 1))
+def bin_mass(r: Column, e: Column, n, gamma: float) -> Column:
+    """Chance that rank ``e`` is drawn when ``r`` is the real rank among
+    ``n`` (an int or a Column)."""
+    bins = (n - F.lit(1)).cast("double") if isinstance(n, Column) else F.lit(float(n - 1))
+    mode = r.cast("double") / bins
     a, b = beta_shape(mode, gamma)
     bin_ = F.when(e > r, e - F.lit(1)).otherwise(e).cast("double")
-    lo = bin_ / F.lit(float(n - 1))
-    hi = (bin_ + F.lit(1.0)) / F.lit(float(n - 1))
+    lo = bin_ / bins
+    hi = (bin_ + F.lit(1.0)) / bins
     return _regularized_beta(hi, a, b) - _regularized_beta(lo, a, b)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetveil import tables as T
+from fleetveil.operators import catalog_dummies as cd
 from fleetveil.operators import frames as fr
 from fleetveil.operators import joins as jn
 from fleetveil.operators import latency as lat
@@ -17,13 +18,14 @@ from fleetveil.operators import location as loc
 from fleetveil.operators import policy as pol
 from fleetveil.operators import popularity as pop
 from fleetveil.operators import routing as rt
+from fleetveil.operators import scene as sc
 from fleetveil.operators import switches as sw
 from fleetveil.operators import trails
 from fleetveil.operators.speed import speed_walk as _speed_walk
 from fleetveil.plans import frame_release as frl
 from fleetveil.plans import fused_release as fu
 from fleetveil.plans import gps_release as gps
-from fleetveil.plans import reports
+from fleetveil.plans import reports, stamped
 from fleetveil.sources import catalog as cat
 from fleetveil.sinks import publish as pub
 from fleetveil.sources import commands as cmd
@@ -340,12 +342,16 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return fu.stream_dedup(gsrc.readings_with_payload(_read(spark, root, T.GPS_MESSAGES)))
 
 
-def fused_release(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Released rows of the fused job."""
+def _fused_job(spark, root, seed):
     return fu.fused_release(spark, _read(spark, root, T.GPS_MESSAGES), _frames(spark, root),
                             _read(spark, root, T.USER_COMMANDS),
                             _read(spark, root, T.TECHNIQUE_CATALOG), _scenes(spark, root),
-                            seed=seed).released
+                            seed=seed)
+
+
+def fused_release(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Released rows of the fused job."""
+    return _fused_job(spark, root, seed).released
 
 
 def policy_gated_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -420,3 +426,47 @@ def command_state_stream(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_command_state_stream(spark, root).select(
         "vehicle_id", "seq", "cmd_ts", "location_id", "image_id", "speed_id", "speed_on",
         "camera_on")
+
+
+def frame_release_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Frames released by the camera stream, run in two legs."""
+    released, _late = runs.run_frame_release_stream(spark, root)
+    return released.select("frame_id", "vehicle_id", "frame_ts", "content")
+
+
+def stream_attach_detach(spark: SparkSession, root: str) -> DataFrame:
+    """Timings of attaching and detaching named streams."""
+    return runs.run_attach_detach(spark, root)
+
+
+def frame_timer_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Frames the fused stream delivered while logging a timer per record."""
+    return runs.run_frame_timer_fanout(spark, _fused_job(spark, root, DEFAULT_SEED).released)
+
+
+def stage_stamp(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One five-stage timer line per released reading."""
+    return stamped.stamped_gps_release(spark, _read(spark, root, T.GPS_MESSAGES),
+                                       _read(spark, root, T.USER_COMMANDS),
+                                       _read(spark, root, T.TECHNIQUE_CATALOG), seed)
+
+
+def catalog_dummies(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each reading's place released with two catalog dummies."""
+    return cd.catalog_dummies(_readings(spark, root), _read(spark, root, T.VEHICLE_HOMES),
+                              _read(spark, root, T.PLACE_CATALOG), seed=seed)
+
+
+def frames_segment(spark: SparkSession, root: str) -> DataFrame:
+    """A scene class per pixel (nearest class colour)."""
+    return sc.frames_segment(_frames(spark, root), _scenes(spark, root))
+
+
+def frames_overlay(spark: SparkSession, root: str) -> DataFrame:
+    """Frames with the route inset of the reading of the same index."""
+    scanned = ff.frame_folder_scan(_frames(spark, root))
+    readings = _readings(spark, root)
+    numbered = trails.trace_slice(readings, 1, 2 ** 62).select("vehicle_id", "seq", "pos")
+    trail = trails.trajectory_trail(readings).join(numbered, ["vehicle_id", "seq"]) \
+        .join(readings.select("vehicle_id", "seq", "lat", "lon"), ["vehicle_id", "seq"])
+    return sc.frames_overlay(scanned, trail)
