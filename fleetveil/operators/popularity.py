@@ -9,7 +9,7 @@ from fleetveil.functions.geo import planar_distance
 from fleetveil.session import materialize
 
 BASE_CELL_DEG = 0.001
-CELL_GROWTH = 8
+CELL_GROWTH = 16
 WORLD_DEG = 720.0
 
 
@@ -41,7 +41,7 @@ def nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     Unresolved points move to a coarser grid; the coarsest covers the
     world, so every point with a non-empty catalog resolves.
     """
-    pending = points.select("catalog_id", "lat", "lon").distinct()
+    pending = materialize(points.select("catalog_id", "lat", "lon").distinct())
     resolved = []
     for g in _levels():
         pl = places.select("catalog_id", "place_id", F.col("lat").alias("p_lat"),
@@ -64,7 +64,7 @@ def nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
                                    F.col("b.place_id").alias("place_id"),
                                    F.col("b.dist").alias("distance")))
         resolved.append(done)
-        pending = materialize(pending.join(done, ["catalog_id", "lat", "lon"], "left_anti"))
+        pending = pending.join(done, ["catalog_id", "lat", "lon"], "left_anti")
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)

@@ -87,9 +87,11 @@ def parse_gps_readings(messages: DataFrame) -> DataFrame:
 
     One row per distinct (vehicle_id, seq) whose payload has at least 31
     fields and finite numbers in fields 0 to 2; other fields that are
-    empty or not finite numbers become null.
+    empty or not finite numbers become null.  Repeated deliveries are
+    identical, so they are dropped after parsing, on fixed-width typed
+    columns (a hash aggregate) rather than on the raw payload bytes.
     """
-    return readings_from_classified(classify_messages(distinct_deliveries(messages)))
+    return distinct_deliveries(readings_from_classified(classify_messages(messages)))
 
 
 def readings_with_payload(messages: DataFrame) -> DataFrame:
