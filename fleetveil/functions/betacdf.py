@@ -1,0 +1,90 @@
+"""Vectorised regularised incomplete beta function I_x(a, b) in NumPy.
+
+Used inside Arrow batches where a Beta CDF is needed for many different
+shapes at once; the continued fraction is evaluated with the modified
+Lentz method (as in "Numerical Recipes", section 6.4).
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+_LGAMMA = np.frompyfunc(math.lgamma, 1, 1)
+_TINY = 1e-300
+_EPS = 1e-16
+_MAX_TERMS = 300
+
+
+def _lgamma(v: np.ndarray) -> np.ndarray:
+    return _LGAMMA(v).astype(np.float64)
+
+
+def _continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    qab, qap, qam = a + b, a + 1.0, a - 1.0
+    c = np.ones_like(x)
+    d = 1.0 - qab * x / qap
+    d = np.where(np.abs(d) < _TINY, _TINY, d)
+    d = 1.0 / d
+    h = d.copy()
+    for m in range(1, _MAX_TERMS + 1):
+        m2 = 2.0 * m
+        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+        d = 1.0 + aa * d
+        d = np.where(np.abs(d) < _TINY, _TINY, d)
+        c = 1.0 + aa / c
+        c = np.where(np.abs(c) < _TINY, _TINY, c)
+        d = 1.0 / d
+        h *= d * c
+        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+        d = 1.0 + aa * d
+        d = np.where(np.abs(d) < _TINY, _TINY, d)
+        c = 1.0 + aa / c
+        c = np.where(np.abs(c) < _TINY, _TINY, c)
+        d = 1.0 / d
+        step = d * c
+        h *= step
+        if np.all(np.abs(step - 1.0) < _EPS):
+            break
+    return h
+
+
+def regularized_beta(x, a, b) -> np.ndarray:
+    """I_x(a, b) elementwise for x in [0, 1] and a, b > 0."""
+    x, a, b = (np.asarray(v, dtype=np.float64) for v in np.broadcast_arrays(x, a, b))
+    out = np.where(x <= 0.0, 0.0, 1.0)
+    inner = (x > 0.0) & (x < 1.0)
+    if not inner.any():
+        return out
+    xi, ai, bi = x[inner], a[inner], b[inner]
+    front = np.exp(_lgamma(ai + bi) - _lgamma(ai) - _lgamma(bi)
+                   + ai * np.log(xi) + bi * np.log1p(-xi))
+    direct = xi < (ai + 1.0) / (ai + bi + 2.0)
+    val = np.empty_like(xi)
+    if direct.any():
+        val[direct] = front[direct] * _continued_fraction(
+            ai[direct], bi[direct], xi[direct]) / ai[direct]
+    if (~direct).any():
+        nd = ~direct
+        val[nd] = 1.0 - front[nd] * _continued_fraction(bi[nd], ai[nd], 1.0 - xi[nd]) / bi[nd]
+    out[inner] = val
+    return out
+
+
+def beta_shape_arrays(mode: np.ndarray, gamma: float):
+    def f(v):
+        return ((gamma - 2.0) * v + 1.0) / (1.0 - v)
+    low = mode <= 0.5
+    with np.errstate(divide="ignore", invalid="ignore"):
+        alpha = np.where(low, f(np.where(low, mode, 0.0)), gamma)
+        beta = np.where(low, gamma, f(np.where(low, 0.0, 1.0 - mode)))
+    return alpha, beta
+
+
+def rank_mass(s: np.ndarray, e: np.ndarray, n: np.ndarray, gamma: float) -> np.ndarray:
+    """Chance that rank e is drawn when s is the real rank among n."""
+    bins = (n - 1).astype(np.float64)
+    alpha, beta = beta_shape_arrays(s / bins, gamma)
+    b = np.where(e > s, e - 1, e).astype(np.float64)
+    return regularized_beta((b + 1.0) / bins, alpha, beta) - regularized_beta(b / bins, alpha, beta)

@@ -5,23 +5,33 @@ catalog's popularity order (least used first) its rank is the anchor; two
 dummy ranks are drawn from the Beta distribution with its mode at the
 anchor, so dummies are places of similar popularity, and the best of
 ``m`` trials by the entropy score is kept - the same rule as the grid
-dummies, on a list of ``n`` real places.  The three places are released
+dummies, on a list of ``n`` real places.  Catalog sizes differ, so the
+Beta masses for scoring are computed per batch by a vectorised Beta CDF.  The three places are released
 in a seeded random order, and each release counts as one use of each place.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+from fleetveil.functions.betacdf import rank_mass
 
 from fleetveil.functions.noise import beta_draw, beta_shape, noise_key, uniform
-from fleetveil.functions.timefmt import entropy
-from fleetveil.operators.location import MAX_DRAWS, bin_mass
+from fleetveil.operators.location import MAX_DRAWS
+from fleetveil.session import materialize
 from fleetveil.operators.popularity import (nearest_place_releases, popularity_rank,
                                             popularity_update)
 
 
 def _trials(r: Column, n: Column, key: Column, k: int, m: int, gamma: float) -> Column:
+    """``m`` trials of ``k - 1`` distinct dummy ranks drawn from B_r."""
     mode = r.cast("double") / (n - F.lit(1)).cast("double")
     alpha, beta = beta_shape(mode, gamma)
     empty = F.array().cast("array<int>")
@@ -34,18 +44,40 @@ def _trials(r: Column, n: Column, key: Column, k: int, m: int, gamma: float) ->
             return F.when(F.size(acc) >= F.lit(k - 1), acc).otherwise(
                 F.array_distinct(F.array_append(acc, rank)))
         drawn = F.aggregate(F.sequence(F.lit(0), F.lit(MAX_DRAWS - 1)), empty, step)
-        members = F.concat(F.array(r), F.array_sort(drawn))
-
-        def p_of(s):
-            others = F.filter(members, lambda e: e != s)
-            return F.aggregate(others, F.lit(1.0),
-                               lambda acc, e: acc * bin_mass(s, e, n, gamma))
-        score = entropy(F.transform(members, p_of))
-        return F.struct(F.round(F.log(score), 8).alias("score_key"), (-t).alias("neg_trial"),
-                        F.size(drawn).alias("found"), members.alias("members"))
+        return F.concat(F.array(r), F.array_sort(drawn))
     return F.transform(F.sequence(F.lit(0), F.lit(m - 1)), one_trial)
 
 
+def _score_udf(gamma: float):
+    """Entropy scores of every trial of a batch of readings, in one
+    vectorised pass (``-sum p_s log2 p_s``, ``p_s = prod P(e | s)``)."""
+    @pandas_udf(T.ArrayType(T.DoubleType()))
+    def score(n: pd.Series, trials: pd.Series) -> pd.Series:
+        rows, ts, ss, es, ns = [], [], [], [], []
+        for i, (size, members) in enumerate(zip(n, trials)):
+            for t, mem in enumerate(members):
+                mem = list(mem)
+                for s_ in mem:
+                    for e_ in mem:
+                        if s_ != e_:
+                            rows.append(i)
+                            ts.append(t)
+                            ss.append(s_)
+                            es.append(e_)
+                            ns.append(size)
+        out = [np.zeros(len(m)) for m in trials]
+        if rows:
+            mass = rank_mass(np.array(ss), np.array(es), np.array(ns), gamma)
+            prod: dict = {}
+            for i, t, s_, p in zip(rows, ts, ss, mass):
+                prod[(i, t, s_)] = prod.get((i, t, s_), 1.0) * p
+            for (i, t, _s), p in prod.items():
+                if p > 0:
+                    out[i][t] -= p * math.log2(p)
+        return pd.Series([list(o) for o in out])
+    return score
+
+
 def catalog_dummies(readings: DataFrame, homes: DataFrame, places: DataFrame, k: int = 3,
                     m: int = 15, gamma: float = 10.0, seed: int = 0) -> DataFrame:
     """Per reading: the real place and ``k - 1`` dummies from its catalog."""
@@ -55,11 +87,22 @@ def catalog_dummies(readings: DataFrame, homes: DataFrame, places: DataFrame, k:
     real = (releases.join(ranks.select("place_id", "rank"), "place_id", "inner")
             .join(sizes, "catalog_id", "inner"))
     key = noise_key(seed, F.col("vehicle_id"), F.col("seq"), F.lit("catalog"))
-    best = F.array_max(F.filter(_trials(F.col("rank"), F.col("n"), key, k, m, gamma),
-                                lambda s: s["found"] >= F.lit(k - 1)))
-    everything = F.sequence(F.lit(0), F.col("n") - F.lit(1))
-    members = F.when(F.col("n") < F.lit(k), everything).otherwise(best["members"])
-    chosen = real.select("vehicle_id", "seq", "catalog_id", members.alias("_m"))
+    big = real.where(F.col("n") >= F.lit(k)).withColumn(
+        "_trials", _trials(F.col("rank"), F.col("n"), key, k, m, gamma))
+    # Stored once: the scores come from Python, and the pick below uses
+    # higher-order functions that must not be fused with the Python step.
+    scored = materialize(big.withColumn("_scores",
+                                        _score_udf(gamma)(F.col("n"), F.col("_trials"))))
+    ranked = F.zip_with("_scores", "_trials", lambda sc, mem: F.struct(
+        F.round(F.log(sc), 8).alias("score_key"), mem.alias("members")))
+    indexed = F.transform(ranked, lambda s, i: F.struct(s["score_key"].alias("score_key"),
+                                                        (-i).alias("neg_trial"),
+                                                        s["members"].alias("members")))
+    best = F.array_max(F.filter(indexed, lambda s: F.size(s["members"]) >= F.lit(k)))
+    small = real.where(F.col("n") < F.lit(k)).select(
+        "vehicle_id", "seq", "catalog_id", F.sequence(F.lit(0), F.col("n") - 1).alias("_m"))
+    chosen = scored.select("vehicle_id", "seq", "catalog_id",
+                           best["members"].alias("_m")).unionByName(small)
     exploded = chosen.select("vehicle_id", "seq", "catalog_id",
                              F.posexplode("_m").alias("pos", "rank"))
     placed = exploded.join(ranks.select("catalog_id", "rank", "place_id"),

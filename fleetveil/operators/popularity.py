@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from fleetveil.functions.geo import planar_distance
 from fleetveil.session import materialize
 
-BASE_CELL_DEG = 0.001
-CELL_GROWTH = 16
-WORLD_DEG = 720.0
-
-
 def popularity_rank(places: DataFrame) -> DataFrame:
     """0-based rank of each place in its catalog, least used first (a null
     count is 0), ties by place_id.  A catalog is a bounded dimension."""
@@ -22,49 +17,100 @@ def popularity_rank(places: DataFrame) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("rank"))
 
 
-def _levels() -> list[float]:
-    sizes, g = [], BASE_CELL_DEG
-    while g < WORLD_DEG:
-        sizes.append(g)
-        g *= CELL_GROWTH
-    sizes.append(g)
-    return sizes
+RING_LEVELS = (0.001, 0.016)
+BOUND_LEVELS = (1.0, 0.05, 0.005)
+_PT = ["catalog_id", "lat", "lon"]
+
+
+def _ring_level(pending: DataFrame, places: DataFrame, g: float) -> DataFrame:
+    """Points whose nearest place lies in the 3 x 3 cells of size g around
+    them (provably, when the best found is within g)."""
+    pl = places.select("catalog_id", "place_id", F.col("lat").alias("p_lat"),
+                       F.col("lon").alias("p_lon"),
+                       F.floor(F.col("lat") / g).cast("bigint").alias("cy"),
+                       F.floor(F.col("lon") / g).cast("bigint").alias("cx"))
+    cy, cx = F.floor(F.col("lat") / g).cast("bigint"), F.floor(F.col("lon") / g).cast("bigint")
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    probe = pending.select(*_PT, F.explode(offsets).alias("o")) \
+        .select(*_PT, (cy + F.col("o.dy")).alias("cy"), (cx + F.col("o.dx")).alias("cx"))
+    best = _closest(probe.join(pl, ["catalog_id", "cy", "cx"], "inner"))
+    return best.where(F.col("distance") <= F.lit(g))
+
+
+def _closest(cand: DataFrame) -> DataFrame:
+    d = planar_distance(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
+    return (cand.groupBy(*_PT)
+            .agg(F.min_by(F.struct(d.alias("dist"), F.col("place_id")),
+                          F.struct(d, F.col("place_id"))).alias("b"))
+            .select(*_PT, F.col("b.place_id").alias("place_id"),
+                    F.col("b.dist").alias("distance")))
+
+
+def _box_distance():
+    dy = F.greatest(F.col("min_lat") - F.col("lat"), F.col("lat") - F.col("max_lat"), F.lit(0.0))
+    dx = F.greatest(F.col("min_lon") - F.col("lon"), F.col("lon") - F.col("max_lon"), F.lit(0.0))
+    return F.sqrt(dy * dy + dx * dx)
+
+
+def _bounded_descent(pending: DataFrame, places: DataFrame) -> DataFrame:
+    """Exact nearest places by branch and bound over nested cell summaries.
+
+    Each cell keeps one representative place and the bounding box of its
+    places.  The distance to a representative bounds the nearest distance
+    from above (U); a cell whose box is farther than U cannot hold the
+    nearest place and is dropped before its children are opened.
+    """
+    keys = []
+    pl = places.select("catalog_id", "place_id", F.col("lat").alias("p_lat"),
+                       F.col("lon").alias("p_lon"))
+    for i, g in enumerate(BOUND_LEVELS):
+        pl = pl.withColumns({f"cy{i}": F.floor(F.col("p_lat") / g).cast("bigint"),
+                             f"cx{i}": F.floor(F.col("p_lon") / g).cast("bigint")})
+    pl = materialize(pl)
+    kept, bound = None, None
+    for i, _g in enumerate(BOUND_LEVELS):
+        keys = keys + [f"cy{i}", f"cx{i}"]
+        cells = pl.groupBy("catalog_id", *keys).agg(
+            F.min_by(F.struct(F.col("p_lat").alias("r_lat"), F.col("p_lon").alias("r_lon")),
+                     F.col("place_id")).alias("rep"),
+            F.min("p_lat").alias("min_lat"), F.max("p_lat").alias("max_lat"),
+            F.min("p_lon").alias("min_lon"), F.max("p_lon").alias("max_lon"))
+        parent = ["catalog_id", *keys[:-2]]
+        cand = (pending.join(cells, "catalog_id", "inner") if kept is None
+                else kept.select(*_PT, *keys[:-2]).join(cells, parent, "inner"))
+        rep_d = planar_distance(F.col("lat"), F.col("lon"), F.col("rep.r_lat"), F.col("rep.r_lon"))
+        cand = cand.withColumns({"_rep_d": rep_d, "_box_d": _box_distance()})
+        level_bound = cand.groupBy(*_PT).agg(F.min("_rep_d").alias("_u"))
+        if bound is not None:
+            level_bound = level_bound.join(bound, _PT, "inner").select(
+                *_PT, F.least("_u", "_prev_u").alias("_u"))
+        bound = materialize(level_bound.withColumnRenamed("_u", "_prev_u"))
+        kept = materialize(cand.join(bound, _PT, "inner")
+                           .where(F.col("_box_d") <= F.col("_prev_u"))
+                           .select(*_PT, *keys).dropDuplicates())
+    cand = kept.join(pl, ["catalog_id", *keys], "inner")
+    return _closest(cand)
 
 
 def nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     """For each distinct (catalog_id, lat, lon), the nearest place of that
     catalog by planar distance, ties to the smaller place_id.
 
-    Exact grid search: at cell size g a point is compared with the places
-    in the 3 x 3 cells around it; when the best of them is within g, no
-    place outside the block can be nearer, so the point is resolved.
-    Unresolved points move to a coarser grid; the coarsest covers the
-    world, so every point with a non-empty catalog resolves.
+    Points near a place resolve by a ring search on fine grids: at cell
+    size g the places in the 3 x 3 cells around the point are compared,
+    and when the best of them is within g no place outside can be nearer.
+    The rest (points far from every place of their catalog) descend nested
+    cell summaries with branch and bound, so they meet only the places on
+    the side of the catalog that faces them, never the whole catalog.
     """
-    pending = materialize(points.select("catalog_id", "lat", "lon").distinct())
+    pending = materialize(points.select(*_PT).distinct())
     resolved = []
-    for g in _levels():
-        pl = places.select("catalog_id", "place_id", F.col("lat").alias("p_lat"),
-                           F.col("lon").alias("p_lon"),
-                           F.floor(F.col("lat") / g).cast("bigint").alias("cy"),
-                           F.floor(F.col("lon") / g).cast("bigint").alias("cx"))
-        cy, cx = F.floor(F.col("lat") / g).cast("bigint"), F.floor(F.col("lon") / g).cast("bigint")
-        offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                            for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-        probe = pending.select("catalog_id", "lat", "lon", F.explode(offsets).alias("o")) \
-            .select("catalog_id", "lat", "lon", (cy + F.col("o.dy")).alias("cy"),
-                    (cx + F.col("o.dx")).alias("cx"))
-        cand = probe.join(pl, ["catalog_id", "cy", "cx"], "inner")
-        d = planar_distance(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
-        best = (cand.groupBy("catalog_id", "lat", "lon")
-                .agg(F.min_by(F.struct(d.alias("dist"), F.col("place_id")),
-                              F.struct(d, F.col("place_id"))).alias("b")))
-        done = materialize(best.where(F.col("b.dist") <= F.lit(g))
-                           .select("catalog_id", "lat", "lon",
-                                   F.col("b.place_id").alias("place_id"),
-                                   F.col("b.dist").alias("distance")))
+    for g in RING_LEVELS:
+        done = materialize(_ring_level(pending, places, g))
         resolved.append(done)
-        pending = pending.join(done, ["catalog_id", "lat", "lon"], "left_anti")
+        pending = materialize(pending.join(done, _PT, "left_anti"))
+    resolved.append(materialize(_bounded_descent(pending, places)))
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)

@@ -67,3 +67,36 @@ def test_true_anchor_has_true_point_once(spark):
     for r in rows:
         pts = [(p.lat, p.lon) for p in r.location]
         assert len(set(pts)) == 3 and pts.count(base[r.seq]) == 1
+
+
+def test_numpy_beta_masses_match_jvm(spark):
+    import numpy as np
+
+    from fleetveil.functions.betacdf import rank_mass
+
+    rows = rank_probabilities(spark, 100, 10.0).where("r in (0, 3, 49, 70, 99)").collect()
+    got = rank_mass(np.array([r.r for r in rows]), np.array([r.e for r in rows]),
+                    np.full(len(rows), 100), 10.0)
+    want = np.array([r.prob for r in rows])
+    assert np.max(np.abs(got - want)) < 1e-12
+
+
+def test_nearest_place_matches_brute_force(spark):
+    import random
+
+    from fleetveil.operators.popularity import nearest_place
+
+    rng = random.Random(5)
+    # Made-up places in two catalogs and query points near and far away.
+    places = [(i, 1 + i % 2, 49.0 + rng.uniform(-0.2, 0.2), 9.0 + rng.uniform(-0.3, 0.3), 0)
+              for i in range(300)]
+    points = [(1 + j % 2, 49.0 + rng.choice([0, 0.05, 1.5, -4.0]) + rng.uniform(-0.1, 0.1),
+               9.0 + rng.choice([0, 0.1, -2.0, 6.0]) + rng.uniform(-0.1, 0.1)) for j in range(200)]
+    p_df = spark.createDataFrame(places, "place_id long, catalog_id long, lat double, "
+                                         "lon double, amount long")
+    q_df = spark.createDataFrame(points, "catalog_id long, lat double, lon double")
+    got = {(r.catalog_id, r.lat, r.lon): r.place_id for r in nearest_place(q_df, p_df).collect()}
+    for cat, lat, lon in points:
+        best = min((((lat - pl[2]) ** 2 + (lon - pl[3]) ** 2) ** 0.5, pl[0])
+                   for pl in places if pl[1] == cat)
+        assert got[(cat, lat, lon)] == best[1]
