@@ -53,17 +53,79 @@ def invalid_timer_lines(timer_log: DataFrame) -> DataFrame:
             .groupBy("run_id", "stream").agg(F.count(F.lit(1)).alias("invalid_lines")))
 
 
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float],
+                      accuracy: int = 10_000) -> DataFrame:
+    """Exact linearly interpolated percentiles per group, without holding a
+    group in one task.
+
+    A mergeable sketch (``percentile_approx``, rank error at most
+    n / accuracy) brackets each target rank; rows below a bracket are only
+    counted, and just the distinct values inside the brackets (about
+    4 n / accuracy of them, with their counts) reach one task per group,
+    where the exact order statistics are read off.  Rank r (0-based) of a
+    sorted group is interpolated as in ``quantile_cont``:
+    ``x[floor(pos)] + frac(pos) * (x[floor(pos) + 1] - x[floor(pos)])`` with
+    ``pos = (n - 1) p``.
+    """
+    margin = 2.0 / accuracy
+    probes = []
+    for p in ps.values():
+        probes += [max(p - margin, 0.0), min(p + margin, 1.0)]
+    v = F.col(value)
+    stats = (df.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.percentile_approx(v, probes, accuracy).alias("_b")))
+    j = df.select(*keys, value).join(stats, keys, "inner")
+    # A group below 4 * accuracy rows is bounded, so all its distinct
+    # values are used; larger groups use only their brackets, which then
+    # reach several ranks past the sketch's error on both sides.
+    small = F.col("_n") < F.lit(4 * accuracy)
+    below, inside = [], small
+    for i, name in enumerate(ps):
+        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
+        below.append(F.count(F.when(~small & (v < lo), 1)).alias(f"_below_{name}"))
+        inside = inside | ((v >= lo) & (v <= hi))
+    counts = j.groupBy(*keys).agg(*below)
+    values = (j.where(inside).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+              .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(value, "_c")))
+                                  .alias("_vals")))
+    out = stats.join(counts, keys, "inner").join(values, keys, "left")
+    cols = []
+    for i, (name, p) in enumerate(ps.items()):
+        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
+        mine = F.filter(F.col("_vals"),
+                        lambda e: small | ((e[value] >= lo) & (e[value] <= hi)))
+        cum = F.transform(mine, lambda e, j: F.struct(
+            e[value].alias("x"),
+            F.aggregate(F.slice(mine, 1, j + 1), F.lit(0).cast("bigint"),
+                        lambda acc, y: acc + y["_c"]).alias("upto")))
+        pos = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(p))
+        k0 = F.floor(pos).cast("bigint")
+        k1 = F.least(k0 + F.lit(1), F.col("_n") - F.lit(1))
+        base = F.col(f"_below_{name}")
+
+        def at(k, cum=cum, base=base):
+            return F.filter(cum, lambda e: e["upto"] > k - base)[0]["x"]
+        x0, x1 = at(k0), at(k1)
+        cols.append((x0 + (pos - k0.cast("double")) * (x1 - x0)).alias(name))
+    return out.select(*keys, *cols)
+
+
 def latency_summary(stages: DataFrame) -> DataFrame:
     """Per run, stream and stage: n, min, mean, median, p95, max in ms.
 
-    Percentiles interpolate linearly between order statistics (Spark's
-    exact ``percentile``); each group is one run's log, so it is bounded.
+    Percentiles are exact and interpolate linearly between order
+    statistics; see ``exact_percentiles`` for how a run with a huge log
+    is kept off a single task.
     """
-    ms = F.col("duration_ns") / F.lit(1e6)
-    return (stages.groupBy("run_id", "stream", "stage")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.min(ms).alias("min_ms"),
-                 F.avg(ms).alias("avg_ms"), F.percentile(ms, 0.5).alias("p50_ms"),
-                 F.percentile(ms, 0.95).alias("p95_ms"), F.max(ms).alias("max_ms")))
+    keys = ["run_id", "stream", "stage"]
+    ms = stages.select(*keys, (F.col("duration_ns") / F.lit(1e6)).alias("ms"))
+    basic = (ms.groupBy(*keys)
+             .agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.min("ms").alias("min_ms"),
+                  F.avg("ms").alias("avg_ms"), F.max("ms").alias("max_ms")))
+    pct = exact_percentiles(ms, keys, "ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    return basic.join(pct, keys, "inner").select(
+        *keys, "n", "min_ms", "avg_ms", "p50_ms", "p95_ms", "max_ms")
 
 
 def latency_quantiles_approx(stages: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -84,8 +146,11 @@ def redeploy_summary(redeploy_log: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     ns = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
     ms = F.col("_ns") / F.lit(1e6)
-    return (df.select("action", ns.alias("_ns")).where(F.col("_ns").isNotNull())
-            .groupBy("action")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.min(ms).alias("min_ms"),
-                 F.avg(ms).alias("avg_ms"), F.percentile(ms, 0.5).alias("median_ms"),
-                 F.max(ms).alias("max_ms")))
+    rows = df.select("action", ns.alias("_ns")).where(F.col("_ns").isNotNull()) \
+        .select("action", ms.alias("ms"))
+    basic = (rows.groupBy("action")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.min("ms").alias("min_ms"),
+                  F.avg("ms").alias("avg_ms"), F.max("ms").alias("max_ms")))
+    med = exact_percentiles(rows, ["action"], "ms", {"median_ms": 0.5})
+    return basic.join(med, "action", "inner").select(
+        "action", "n", "min_ms", "avg_ms", "median_ms", "max_ms")

@@ -69,3 +69,21 @@ def test_finite_double_rejects_text_and_infinity(spark):
 def test_utc_day(spark):
     ts = F.lit(dt.datetime(2026, 3, 2, 23, 59, 59)).cast("timestamp")
     assert one(spark, utc_day(ts)) == dt.date(2026, 3, 2)
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from fleetveil.operators.latency import exact_percentiles
+
+    rng = np.random.default_rng(1)
+    vals = np.concatenate([rng.integers(0, 50, 3000), rng.normal(100, 30, 2000).round(1),
+                           np.full(500, 42.0), rng.normal(60, 20, 4000).round(2)])
+    rows = [(int(i % 3), float(v)) for i, v in enumerate(vals)] + [(7, 5.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.p50, r.p95) for r in exact_percentiles(
+        df, ["g"], "v", {"p50": 0.5, "p95": 0.95}, accuracy=50).collect()}
+    for g in (0, 1, 2, 7):
+        x = np.array([v for k, v in rows if k == g])
+        assert abs(got[g][0] - np.quantile(x, 0.5)) < 1e-9
+        assert abs(got[g][1] - np.quantile(x, 0.95)) < 1e-9
