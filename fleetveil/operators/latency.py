@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STAMPS_PER_STREAM = {"gps": 5, "img": 4}
@@ -86,28 +86,34 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
         below.append(F.count(F.when(~small & (v < lo), 1)).alias(f"_below_{name}"))
         inside = inside | ((v >= lo) & (v <= hi))
     counts = j.groupBy(*keys).agg(*below)
-    values = (j.where(inside).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-              .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(value, "_c")))
-                                  .alias("_vals")))
-    out = stats.join(counts, keys, "inner").join(values, keys, "left")
-    cols = []
+    values = (j.where(inside).groupBy(*keys, value, "_n", "_b")
+              .agg(F.count(F.lit(1)).alias("_c"))
+              .join(counts, keys, "inner"))
+    # The bracketed distinct values of a group are few (bounded above), so
+    # a running count over them in one task is cheap.
+    run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    picks = []
     for i, (name, p) in enumerate(ps.items()):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        mine = F.filter(F.col("_vals"),
-                        lambda e: small | ((e[value] >= lo) & (e[value] <= hi)))
-        cum = F.transform(mine, lambda e, j: F.struct(
-            e[value].alias("x"),
-            F.aggregate(F.slice(mine, 1, j + 1), F.lit(0).cast("bigint"),
-                        lambda acc, y: acc + y["_c"]).alias("upto")))
+        mine = values.where(small | ((v >= lo) & (v <= hi)))
+        mine = mine.withColumn("_upto", F.sum("_c").over(run))
         pos = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(p))
-        k0 = F.floor(pos).cast("bigint")
-        k1 = F.least(k0 + F.lit(1), F.col("_n") - F.lit(1))
-        base = F.col(f"_below_{name}")
-
-        def at(k, cum=cum, base=base):
-            return F.filter(cum, lambda e: e["upto"] > k - base)[0]["x"]
-        x0, x1 = at(k0), at(k1)
-        cols.append((x0 + (pos - k0.cast("double")) * (x1 - x0)).alias(name))
+        k0 = F.floor(pos).cast("bigint") - F.col(f"_below_{name}")
+        k1 = F.least(F.floor(pos).cast("bigint") + F.lit(1), F.col("_n") - F.lit(1)) \
+            - F.col(f"_below_{name}")
+
+        def holds(k):
+            return (F.col("_upto") > k) & (F.col("_upto") - F.col("_c") <= k)
+        x0 = F.max(F.when(holds(k0), v)).alias("_x0")
+        x1 = F.max(F.when(holds(k1), v)).alias("_x1")
+        frac = F.first(pos - F.floor(pos)).alias("_frac")
+        picked = mine.groupBy(*keys).agg(x0, x1, frac).select(
+            *keys, (F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))).alias(name))
+        picks.append(picked)
+    out = picks[0]
+    for extra in picks[1:]:
+        out = out.join(extra, keys, "inner")
+    cols = list(ps)
     return out.select(*keys, *cols)
 
 

@@ -38,11 +38,17 @@ def payload_text(value: Column) -> Column:
 
 
 def _split_fields(payload: Column) -> Column:
-    """Drop one trailing CR, split on commas, trim spaces from each field."""
+    """Drop one trailing CR and split on commas (fields are trimmed on use)."""
     text = F.when(payload.endswith("\r"),
                   payload.substr(F.lit(1), F.length(payload) - F.lit(1))
                   ).otherwise(payload)
-    return F.transform(F.split(text, ",", -1), lambda f: F.trim(f))
+    return F.split(text, ",", -1)
+
+
+def field(i: int) -> Column:
+    """Field ``i`` with spaces trimmed.  Plain expressions (no lambdas), so
+    whole-stage codegen shares the split between all fields of a row."""
+    return F.trim(F.get(F.col(_FIELDS), i))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -54,12 +60,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     df = messages.withColumn("_payload", payload_text(F.col("value")))
     df = df.withColumn(_FIELDS, _split_fields(F.col("_payload")))
-    fields = F.col(_FIELDS)
     reason = (F.when(F.col("_payload").isNull(), F.lit("null_value"))
-              .when(F.size(fields) < N_FIELDS, F.lit("short_line"))
-              .when(finite_double(fields[POS_TIME]).isNull(), F.lit("bad_timestamp"))
-              .when(finite_double(fields[POS_LAT]).isNull()
-                    | finite_double(fields[POS_LON]).isNull(), F.lit("bad_position")))
+              .when(F.size(F.col(_FIELDS)) < N_FIELDS, F.lit("short_line"))
+              .when(finite_double(field(POS_TIME)).isNull(), F.lit("bad_timestamp"))
+              .when(finite_double(field(POS_LAT)).isNull()
+                    | finite_double(field(POS_LON)).isNull(), F.lit("bad_position")))
     return df.withColumn("reason", reason)
 
 
@@ -69,16 +74,15 @@ def distinct_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def readings_from_classified(df: DataFrame, *extra: Column) -> DataFrame:
-    fields = F.col(_FIELDS)
     return (df.where(F.col("reason").isNull())
             .select("vehicle_id", "seq", "msg_ts",
-                    epoch_to_timestamp(finite_double(fields[POS_TIME])).alias("ts"),
-                    finite_double(fields[POS_LAT]).alias("lat"),
-                    finite_double(fields[POS_LON]).alias("lon"),
-                    finite_double(fields[POS_ALT]).alias("altitude"),
-                    finite_double(fields[POS_VEL]).alias("vel"),
-                    finite_double(fields[POS_AX]).alias("acc_x"),
-                    finite_double(fields[POS_AY]).alias("acc_y"),
+                    epoch_to_timestamp(finite_double(field(POS_TIME))).alias("ts"),
+                    finite_double(field(POS_LAT)).alias("lat"),
+                    finite_double(field(POS_LON)).alias("lon"),
+                    finite_double(field(POS_ALT)).alias("altitude"),
+                    finite_double(field(POS_VEL)).alias("vel"),
+                    finite_double(field(POS_AX)).alias("acc_x"),
+                    finite_double(field(POS_AY)).alias("acc_y"),
                     *extra))
 
 
@@ -88,10 +92,10 @@ def parse_gps_readings(messages: DataFrame) -> DataFrame:
     One row per distinct (vehicle_id, seq) whose payload has at least 31
     fields and finite numbers in fields 0 to 2; other fields that are
     empty or not finite numbers become null.  Repeated deliveries are
-    identical, so they are dropped after parsing, on fixed-width typed
-    columns (a hash aggregate) rather than on the raw payload bytes.
+    identical rows, so one per (vehicle_id, seq) is kept before parsing
+    (measured faster than parsing every copy first).
     """
-    return distinct_deliveries(readings_from_classified(classify_messages(messages)))
+    return readings_from_classified(classify_messages(distinct_deliveries(messages)))
 
 
 def readings_with_payload(messages: DataFrame) -> DataFrame:
@@ -111,11 +115,10 @@ def rejected_readings(messages: DataFrame) -> DataFrame:
 def trace_csv_scan(messages: DataFrame) -> DataFrame:
     """All 31 fields of every valid message, typed, under their names."""
     df = classify_messages(distinct_deliveries(messages)).where(F.col("reason").isNull())
-    fields = F.col(_FIELDS)
     cols = []
     for i, name in enumerate(TRACE_FIELDS):
         if name in INT_FIELDS:
-            cols.append(strict_int(fields[i]).alias(name))
+            cols.append(strict_int(field(i)).alias(name))
         else:
-            cols.append(finite_double(fields[i]).alias(name))
+            cols.append(finite_double(field(i)).alias(name))
     return df.select("vehicle_id", "seq", "msg_ts", *cols)
