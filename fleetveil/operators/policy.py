@@ -232,3 +232,24 @@ def evaluate_warmup(readings: DataFrame, n: int = 10,
         F.when(F.col("reading_no") > n, 1).otherwise(0).alias("speed_policy"),
         F.when(inside, 1).otherwise(0).alias("location_policy"),
         F.lit(1).alias("image_policy"))
+
+
+def policy_map(speed: Column, location: Column, image: Column) -> Column:
+    """The three policy ids of a record as a map SPEED/LOCATION/IMAGE -> id."""
+    return F.create_map(F.lit("SPEED"), speed, F.lit("LOCATION"), location,
+                        F.lit("IMAGE"), image)
+
+
+def first_position(location: Column) -> Column:
+    """The position of a location list: its first point (null if empty)."""
+    return F.get(location, 0)
+
+
+def with_position(location: Column, lat: Column | None = None,
+                  lon: Column | None = None) -> Column:
+    """Replace one or both coordinates of the position and drop the other
+    points (a released dummy list collapses to one point)."""
+    p = first_position(location)
+    new = F.struct((lat if lat is not None else p["lat"]).alias("lat"),
+                   (lon if lon is not None else p["lon"]).alias("lon"))
+    return F.array(new)

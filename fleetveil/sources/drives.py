@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from fleetveil.functions.numeric import finite_double, strict_int
 from fleetveil.functions.timefmt import parse_sensor_time
+from fleetveil.sinks.tables import write_table
+from fleetveil.sources.files import export_trace_csv
 from fleetveil.sources.gps import INT_FIELDS, TRACE_FIELDS
 
 SAMPLE_FIELDS = TRACE_FIELDS[1:]          # lat ... orimode
 SAMPLE_PATTERN = r"(^|/)data/([0-9]+)\.txt$"
 
 
-def _drive_dir(path):
-    return F.regexp_extract(path, r"^(.*?)(/?oxts/.*)?$", 1)
-
-
 def drive_samples(files: DataFrame) -> DataFrame:
     """One row per sample file: drive, sample_no and its value texts."""
     f = files.dropDuplicates(["path"])
@@ -91,3 +89,12 @@ def drive_rejects(files: DataFrame) -> DataFrame:
         F.col("names") != F.array(*[F.lit(n) for n in SAMPLE_FIELDS])), "drive_id", "left_semi"
     ).select("drive_id", "sample_no", F.lit("format_mismatch").alias("reason"))
     return no_ts.unionByName(bad_format)
+
+
+def drive_ingest_job(files: DataFrame, out_dir: str, export_path: str) -> None:
+    """Write the trace table and its rejects, and export the trace as CSV
+    (timestamp first, header) unless that export already exists."""
+    trace = drive_folder_ingest(files)
+    write_table(trace, f"{out_dir}/trace")
+    write_table(drive_rejects(files), f"{out_dir}/rejects")
+    export_trace_csv(trace.drop("drive_id", "sample_no", "ts"), export_path)

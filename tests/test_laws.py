@@ -128,3 +128,17 @@ def test_switch_log_is_partitioned_by_kind(spark, small, scratch):
     assert kinds <= {"SPEED", "LOCATION", "IMAGE"} and kinds
     assert spark.read.parquet(f"{scratch}/released_readings").count() == \
         folder.parse_gps_readings(spark, small).count()
+
+
+def test_trace_csv_export_round_trip(spark, small, scratch):
+    from fleetveil.sources.files import export_trace_csv, read_trace_csv
+
+    trace = drives.drive_folder_ingest(T.read_table(spark, small, T.DRIVE_FILES))
+    body = trace.drop("drive_id", "sample_no", "ts")
+    export_trace_csv(body, f"{scratch}/trace.csv")
+    back = read_trace_csv(spark, f"{scratch}/trace.csv")
+    assert back.columns[0] == "timestamp"
+    assert back.subtract(body.select(*back.columns)).count() == 0
+    assert back.count() == body.count()
+    export_trace_csv(body.limit(1), f"{scratch}/trace.csv")
+    assert read_trace_csv(spark, f"{scratch}/trace.csv").count() == body.count()
