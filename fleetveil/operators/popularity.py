@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetveil.functions.geo import planar_distance
+from fleetveil.operators.sequence import Scan, ordered_scan
 from fleetveil.session import materialize
 
 def popularity_rank(places: DataFrame) -> DataFrame:
     """0-based rank of each place in its catalog, least used first (a null
-    count is 0), ties by place_id.  A catalog is a bounded dimension."""
-    amount = F.coalesce(F.col("amount"), F.lit(0)).cast("bigint")
-    w = Window.partitionBy("catalog_id").orderBy(amount, F.col("place_id"))
-    return places.select("place_id", "catalog_id", amount.alias("amount"),
-                         (F.row_number().over(w) - 1).cast("int").alias("rank"))
+    count is 0), ties by place_id.
+
+    Numbered by a bucketed ordered scan whose buckets follow the sort
+    order (use count, then blocks of place ids), so even a catalog that
+    holds most places is ranked by many tasks.
+    """
+    df = places.select("place_id", "catalog_id",
+                       F.coalesce(F.col("amount"), F.lit(0)).cast("bigint").alias("amount"))
+    bucket = F.struct(F.col("amount"), F.floor(F.col("place_id") / F.lit(65536)))
+    ranked = ordered_scan(df, ["catalog_id"], ["amount", "place_id"], bucket,
+                          {"_n": Scan("count")})
+    return ranked.select("place_id", "catalog_id", "amount",
+                         (F.col("_n") - 1).cast("int").alias("rank"))
 
 
 RING_LEVELS = (0.001, 0.016)

@@ -9,11 +9,12 @@ The k-th sample in file-number order pairs with the k-th timestamp line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetveil.functions.numeric import finite_double, strict_int
 from fleetveil.functions.timefmt import parse_sensor_time
+from fleetveil.operators.sequence import Scan, ordered_scan
 from fleetveil.sinks.tables import write_table
 from fleetveil.sources.files import export_trace_csv
 from fleetveil.sources.gps import INT_FIELDS, TRACE_FIELDS
@@ -53,8 +54,11 @@ def drive_formats(files: DataFrame) -> DataFrame:
 
 
 def _numbered_samples(files: DataFrame) -> DataFrame:
-    w = Window.partitionBy("drive_id").orderBy("sample_no")
-    return drive_samples(files).withColumn("k", (F.row_number().over(w) - 1).cast("int"))
+    """Samples numbered from 0 per drive in file-number order (a bucketed
+    ordered scan, so one very long drive is numbered by many tasks)."""
+    numbered = ordered_scan(drive_samples(files), ["drive_id"], ["sample_no"],
+                            F.floor(F.col("sample_no") / F.lit(10_000)), {"_n": Scan("count")})
+    return numbered.withColumn("k", (F.col("_n") - 1).cast("int")).drop("_n")
 
 
 def drive_folder_ingest(files: DataFrame) -> DataFrame:
