@@ -54,7 +54,8 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        # A struct: its field values in field order, as Spark rows give them.
+        return tuple(norm(x) for x in v.values())
     return v
 
 
