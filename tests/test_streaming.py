@@ -70,3 +70,30 @@ def test_frame_stream_equals_batch_release(spark, small):
     late_ids = {r.frame_id for r in late.collect()}
     assert {k for k in want - got if k[0] not in late_ids} == set()
     assert got <= want
+
+
+def test_stamped_lines_are_valid_timer_lines(spark, small):
+    from fleetveil.operators.latency import classify_timer_lines
+
+    lines = folder.stage_stamp(spark, small)
+    log = lines.select(F.col("vehicle_id").alias("run_id"), "stream",
+                       F.col("seq").cast("int").alias("line_no"), "line")
+    checked = classify_timer_lines(log)
+    assert checked.count() == folder.parse_gps_readings(spark, small).count()
+    assert checked.where(~F.col("valid")).count() == 0
+
+
+def test_fanout_delivers_each_frame_once(spark, small):
+    fused = folder.fused_release(spark, small)
+    delivered = runs.run_frame_timer_fanout(spark, fused, slices=3)
+    want = keyset(fused.where(F.col("content").isNotNull()), "vehicle_id", "seq", "frame_id")
+    assert delivered.count() == len(want)
+    assert keyset(delivered, "vehicle_id", "seq", "frame_id") == want
+
+
+def test_attach_detach_records_every_change(spark, small):
+    log = runs.run_attach_detach(spark, small, slices=2).collect()
+    assert [(r.action, r.stream) for r in log] == [("add", "gps"), ("add", "img"),
+                                                   ("remove", "img"), ("remove", "gps")]
+    assert all(r.duration_ns > 0 for r in log)
+    assert log[2].running_alongside == "gps"
