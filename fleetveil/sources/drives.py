@@ -67,7 +67,8 @@ def drive_folder_ingest(files: DataFrame) -> DataFrame:
     Values are named by position (lat ... orimode); the first 25 are
     doubles, the last 5 ints; 'nan' or unparsable values become null.
     ``timestamp`` is ``ts`` in epoch seconds.  A drive whose format file
-    names other fields is rejected (see ``drive_rejects``).
+    names other fields is rejected (see ``drive_rejects``); a drive without
+    a format file is read by position.
     """
     s = _numbered_samples(files)
     t = drive_timestamps(files)
@@ -78,20 +79,21 @@ def drive_folder_ingest(files: DataFrame) -> DataFrame:
         cols.append((strict_int(v) if name in INT_FIELDS else finite_double(v)).alias(name))
     typed = j.select("drive_id", "sample_no", "ts",
                      (F.unix_micros("ts") / F.lit(1e6)).alias("timestamp"), *cols)
-    ok_drives = drive_formats(files).where(
-        F.col("names") == F.array(*[F.lit(n) for n in SAMPLE_FIELDS])).select("drive_id")
-    return typed.join(ok_drives, "drive_id", "left_semi")
+    bad_drives = drive_formats(files).where(
+        F.col("names") != F.array(*[F.lit(n) for n in SAMPLE_FIELDS])).select("drive_id")
+    return typed.join(bad_drives, "drive_id", "left_anti")
 
 
 def drive_rejects(files: DataFrame) -> DataFrame:
     """Samples that cannot be ingested, with the reason."""
     s = _numbered_samples(files)
     t = drive_timestamps(files)
-    no_ts = s.join(t, ["drive_id", "k"], "left_anti").select(
-        "drive_id", "sample_no", F.lit("no_timestamp").alias("reason"))
-    bad_format = s.join(drive_formats(files).where(
-        F.col("names") != F.array(*[F.lit(n) for n in SAMPLE_FIELDS])), "drive_id", "left_semi"
-    ).select("drive_id", "sample_no", F.lit("format_mismatch").alias("reason"))
+    bad_drives = drive_formats(files).where(
+        F.col("names") != F.array(*[F.lit(n) for n in SAMPLE_FIELDS])).select("drive_id")
+    bad_format = s.join(bad_drives, "drive_id", "left_semi").select(
+        "drive_id", "sample_no", F.lit("format_mismatch").alias("reason"))
+    no_ts = s.join(bad_drives, "drive_id", "left_anti").join(t, ["drive_id", "k"], "left_anti") \
+        .select("drive_id", "sample_no", F.lit("no_timestamp").alias("reason"))
     return no_ts.unionByName(bad_format)
 
 
