@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetveil.functions.geo import planar_distance
@@ -77,7 +77,8 @@ def _bounded_descent(pending: DataFrame, places: DataFrame) -> DataFrame:
         pl = pl.withColumns({f"cy{i}": F.floor(F.col("p_lat") / g).cast("bigint"),
                              f"cx{i}": F.floor(F.col("p_lon") / g).cast("bigint")})
     pl = materialize(pl)
-    kept, bound = None, None
+    kept = None
+    point = Window.partitionBy(*_PT)
     for i, _g in enumerate(BOUND_LEVELS):
         keys = keys + [f"cy{i}", f"cx{i}"]
         cells = pl.groupBy("catalog_id", *keys).agg(
@@ -87,17 +88,16 @@ def _bounded_descent(pending: DataFrame, places: DataFrame) -> DataFrame:
             F.min("p_lon").alias("min_lon"), F.max("p_lon").alias("max_lon"))
         parent = ["catalog_id", *keys[:-2]]
         cand = (pending.join(cells, "catalog_id", "inner") if kept is None
-                else kept.select(*_PT, *keys[:-2]).join(cells, parent, "inner"))
+                else kept.select(*_PT, *keys[:-2], "_u").join(cells, parent, "inner"))
         rep_d = planar_distance(F.col("lat"), F.col("lon"), F.col("rep.r_lat"), F.col("rep.r_lon"))
-        cand = cand.withColumns({"_rep_d": rep_d, "_box_d": _box_distance()})
-        level_bound = cand.groupBy(*_PT).agg(F.min("_rep_d").alias("_u"))
-        if bound is not None:
-            level_bound = level_bound.join(bound, _PT, "inner").select(
-                *_PT, F.least("_u", "_prev_u").alias("_u"))
-        bound = materialize(level_bound.withColumnRenamed("_u", "_prev_u"))
-        kept = materialize(cand.join(bound, _PT, "inner")
-                           .where(F.col("_box_d") <= F.col("_prev_u"))
-                           .select(*_PT, *keys).dropDuplicates())
+        # The bound of a point: the nearest representative among its cells
+        # (a small window over one point's candidate cells).
+        u = F.min(rep_d).over(point)
+        if kept is not None:
+            u = F.least(u, F.col("_u"))
+        kept = materialize(cand.withColumns({"_box_d": _box_distance(), "_u2": u})
+                           .where(F.col("_box_d") <= F.col("_u2"))
+                           .select(*_PT, *keys, F.col("_u2").alias("_u")).dropDuplicates())
     cand = kept.join(pl, ["catalog_id", *keys], "inner")
     return _closest(cand)
 
@@ -118,7 +118,7 @@ def nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     for g in RING_LEVELS:
         done = materialize(_ring_level(pending, places, g))
         resolved.append(done)
-        pending = materialize(pending.join(done, _PT, "left_anti"))
+        pending = pending.join(done, _PT, "left_anti")
     resolved.append(materialize(_bounded_descent(pending, places)))
     out = resolved[0]
     for r in resolved[1:]:
