@@ -25,7 +25,7 @@ from fleetveil.functions.betacdf import rank_mass
 
 from fleetveil.functions.noise import beta_draw, beta_shape, noise_key, uniform
 from fleetveil.operators.location import MAX_DRAWS
-from fleetveil.session import materialize
+from fleetveil.session import materialize, ship_package
 from fleetveil.operators.popularity import (nearest_place_releases, popularity_rank,
                                             popularity_update)
 
@@ -81,6 +81,7 @@ def _score_udf(gamma: float):
 def catalog_dummies(readings: DataFrame, homes: DataFrame, places: DataFrame, k: int = 3,
                     m: int = 15, gamma: float = 10.0, seed: int = 0) -> DataFrame:
     """Per reading: the real place and ``k - 1`` dummies from its catalog."""
+    ship_package(readings.sparkSession)
     releases = nearest_place_releases(readings, homes, places)
     ranks = popularity_rank(places)
     sizes = places.groupBy("catalog_id").agg(F.count(F.lit(1)).cast("int").alias("n"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetveil.operators import pixels as px
+from fleetveil.session import ship_package
 
 HIDE_BELOW = 7
 DECODED_SCHEMA = T.StructType([
@@ -75,6 +76,7 @@ def frames_decode(frames: DataFrame) -> DataFrame:
                 h, w, _ = img.shape
                 out.append((fid, vid, h, w, 3, img.tobytes()))
             yield pd.DataFrame(out, columns=DECODED_SCHEMA.fieldNames())
+    ship_package(src.sparkSession)
     return src.mapInPandas(run, DECODED_SCHEMA)
 
 
@@ -92,6 +94,7 @@ def frames_encode(decoded: DataFrame) -> DataFrame:
                 img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
                 out.append((fid, px.encode_png(img)))
             yield pd.DataFrame(out, columns=["frame_id", "content"])
+    ship_package(src.sparkSession)
     return src.mapInPandas(run, schema)
 
 
@@ -111,6 +114,7 @@ def class_mask(frames: DataFrame, scene_classes: DataFrame,
                 m = px.class_mask(cmap, lut)
                 out.append((fid, m.tobytes(), int(m.sum())))
             yield pd.DataFrame(out, columns=MASK_SCHEMA.fieldNames())
+    ship_package(src.sparkSession)
     return src.mapInPandas(run, MASK_SCHEMA)
 
 
@@ -139,6 +143,7 @@ def masked_technique(frames: DataFrame, scene_classes: DataFrame, technique: str
                 res = fn(img, px.class_mask(cmap, lut))
                 out.append((fid, h, w, res.tobytes()))
             yield pd.DataFrame(out, columns=PIXELS_SCHEMA.fieldNames())
+    ship_package(src.sparkSession)
     return src.mapInPandas(run, PIXELS_SCHEMA)
 
 
@@ -154,6 +159,7 @@ def frames_resize(frames: DataFrame, width: int = 8, height: int = 6) -> DataFra
                 img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
                 out.append((fid, height, width, px.resize(img, width, height).tobytes()))
             yield pd.DataFrame(out, columns=PIXELS_SCHEMA.fieldNames())
+    ship_package(decoded.sparkSession)
     return decoded.select("frame_id", "height", "width", "data").mapInPandas(run, PIXELS_SCHEMA)
 
 
@@ -195,6 +201,7 @@ def rejected_frames(frames: DataFrame, scene_classes: DataFrame) -> DataFrame:
                 if reason:
                     out.append((row.frame_id, row.vehicle_id, row.file_name, reason))
             yield pd.DataFrame(out, columns=REJECT_SCHEMA.fieldNames())
+    ship_package(src.sparkSession)
     return src.mapInPandas(run, REJECT_SCHEMA)
 
 
@@ -225,6 +232,7 @@ def anonymise_frames(rows: DataFrame, scene_classes: DataFrame,
     lut, known = px.hidden_lookup(prio, threshold), px.known_lookup(prio)
     fns = {pid: _technique(*t) for pid, t in techniques.items() if t is not None}
     schema = T.StructType(RELEASE_SCHEMA_FIELDS)
+    ship_package(rows.sparkSession)
 
     def run(batches):
         for pdf in batches:

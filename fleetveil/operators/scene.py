@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from fleetveil.operators import pixels as px
 from fleetveil.operators.frames import PIXELS_SCHEMA, distinct_frames
+from fleetveil.session import ship_package
 
 SEGMENT_SCHEMA = T.StructType([
     T.StructField("frame_id", T.LongType()), T.StructField("height", T.IntegerType()),
@@ -89,6 +90,7 @@ def frames_segment(frames: DataFrame, scene_classes: DataFrame,
                     agree = float((np.frombuffer(given, dtype=np.uint8) == labels.reshape(-1)).mean())
                 out.append((fid, h, w, labels.tobytes(), agree))
             yield pd.DataFrame(out, columns=SEGMENT_SCHEMA.fieldNames())
+    ship_package(src.sparkSession)
     return src.mapInPandas(run, SEGMENT_SCHEMA)
 
 
@@ -137,4 +139,5 @@ def frames_overlay(frames_in_order: DataFrame, trails_in_order: DataFrame,
                 res[:size, :size] = np.floor(alpha * inset + (1 - alpha) * top + 0.5).astype(np.uint8)
                 out.append((row.frame_id, h, w, res.tobytes()))
             yield pd.DataFrame(out, columns=PIXELS_SCHEMA.fieldNames())
+    ship_package(src.sparkSession)
     return src.mapInPandas(run, PIXELS_SCHEMA)

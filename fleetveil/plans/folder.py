@@ -470,3 +470,13 @@ def frames_overlay(spark: SparkSession, root: str) -> DataFrame:
     trail = trails.trajectory_trail(readings).join(numbered, ["vehicle_id", "seq"]) \
         .join(readings.select("vehicle_id", "seq", "lat", "lon"), ["vehicle_id", "seq"])
     return sc.frames_overlay(scanned, trail)
+
+
+def drive_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Drive samples that cannot be ingested, with the reason."""
+    return dr.drive_rejects(_read(spark, root, T.DRIVE_FILES))
+
+
+def invalid_timer_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Number of invalid stage-timer lines per run and stream."""
+    return lat.invalid_timer_lines(_read(spark, root, T.TIMER_LOG))
