@@ -77,15 +77,18 @@ def beta_draw(alpha: Column, beta: Column, key: Column, *parts,
                           (alpha - F.lit(1.0)) / (alpha + beta - F.lit(2.0))
                           ).otherwise(alpha / (alpha + beta))
     ln4 = F.lit(math.log(4.0))
-    # A CASE chain is evaluated lazily: later attempts cost nothing once one
-    # is accepted (about 1.2 attempts on average for these shapes).
-    result = fallback.cast("double")
-    for i in reversed(range(MAX_ATTEMPTS)):
-        u1 = uniform(key, *parts, F.lit(i), F.lit(1))
-        u2 = uniform(key, *parts, F.lit(i), F.lit(2))
+    # A fold over the attempts keeps the expression the same size whatever
+    # the number of attempts; once one is accepted the rest only pass the
+    # result on, so about 1.2 attempts are computed on average.
+    start = F.struct(F.lit(False).alias("done"), fallback.cast("double").alias("x"))
+
+    def attempt(acc, i):
+        u1 = uniform(key, *parts, i, F.lit(1))
+        u2 = uniform(key, *parts, i, F.lit(2))
         v = lam * F.log(u1 / (F.lit(1.0) - u1))
         w = alpha * F.exp(v)
         ok = (c * F.log(c / (beta + w)) + (alpha + F.lit(1.0) / lam) * v - ln4
               >= F.log(u1 * u1 * u2))
-        result = F.when(ok, w / (beta + w)).otherwise(result)
-    return result
+        accepted = F.struct(F.lit(True).alias("done"), (w / (beta + w)).alias("x"))
+        return F.when(acc["done"], acc).when(ok, accepted).otherwise(acc)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(MAX_ATTEMPTS - 1)), start, attempt)["x"]
