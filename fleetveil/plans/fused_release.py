@@ -25,10 +25,6 @@ from fleetveil.sinks.tables import write_table
 from fleetveil.sources.commands import parse_commands, rejected_commands
 from fleetveil.sources.gps import READING_COLUMNS, readings_with_payload, rejected_readings
 
-FUSED_COLUMNS = ["vehicle_id", "seq", "ts", "location", "altitude", "acc_x", "acc_y",
-                 "vel", "frame_id", "content"]
-
-
 def stream_dedup(readings_payload: DataFrame) -> DataFrame:
     """Keep one reading per vehicle and byte-identical payload: the one
     that arrived first (smallest msg_ts, then seq).

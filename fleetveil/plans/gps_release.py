@@ -75,7 +75,3 @@ def gps_release(spark: SparkSession, messages: DataFrame, commands: DataFrame,
                       rejected_messages=rejected_readings(messages),
                       rejected_commands=rejected_commands(commands, catalog),
                       switch_log=switch_log)
-
-
-def released_only(result: GpsRelease) -> DataFrame:
-    return result.released.select(*[F.col(c) for c in RELEASED_COLUMNS])

@@ -26,17 +26,3 @@ def policy_catalog(catalog: DataFrame) -> DataFrame:
                            F.col("policy_id").cast("int").alias("policy_id"),
                            "technique", params.alias("params"))
             .dropDuplicates(["kind", "policy_id"]))
-
-
-def known_ids(catalog: DataFrame, kind: str) -> DataFrame:
-    """Distinct policy ids of one kind, as a one-column table ``policy_id``."""
-    return (catalog.where(F.col("kind") == F.lit(kind))
-            .select(F.col("policy_id").cast("int").alias("policy_id"))
-            .distinct())
-
-
-def technique_params(catalog: DataFrame, kind: str, policy_id: int) -> DataFrame:
-    """The argument map of one technique as a one-row table."""
-    return (policy_catalog(catalog)
-            .where((F.col("kind") == kind) & (F.col("policy_id") == policy_id))
-            .select("params"))

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from fleetveil.functions.numeric import COMMAND_ID_PATTERN, strict_int
 from fleetveil.operators.dims import broadcast_if_small
 
-COMMAND_COLUMNS = ["vehicle_id", "seq", "cmd_ts", "msg_ts", "verb",
-                   "location_id", "image_id", "speed_id", "target"]
 TARGETS = ("speed", "camera")
 
 
