@@ -85,25 +85,28 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def materialize(df):
-    """Cut the plan at a stage boundary and return the stored result.
+def stage_folder(spark: SparkSession) -> str:
+    """A new folder below the shared checkpoint folder, for this run only.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir``, shared
-    storage) the rows are written there once as parquet and read back, so
-    the lineage is cut: a lost executor never forces a recomputation from
-    the raw logs, and later stages plan against a plain table scan.
-    Without one the rows are persisted (memory, spilling to disk); a lost
-    block is then recomputed from its lineage.
+    The file system removes it when the application ends.
     """
     import uuid
 
-    from pyspark import StorageLevel
+    path = f"{shared_checkpoint_dir(spark)}/fleetveil-stages/{uuid.uuid4().hex}"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(place)
+    store.deleteOnExit(place)
+    return path
 
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getCheckpointDir()
-    if not root:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{root.rstrip('/')}/fleetveil-stages/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+
+def materialize(df):
+    """Cut the plan at a stage boundary and return the stored result.
+
+    The rows are written once below ``spark.checkpoint.dir`` (shared storage)
+    and read back, so a lost executor never forces a recomputation from the
+    raw logs, and later stages plan against a plain table scan.
+    """
+    path = f"{stage_folder(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
