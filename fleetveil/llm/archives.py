@@ -35,11 +35,14 @@ RECORD = ("record_id string, record_type string, url string, refers_to string, "
 
 def base32_sha1(payload: Column) -> Column:
     """SHA-1 in upper-case base32: five hex digits give four base32 digits."""
-    digest = F.sha1(payload)
-    digits = F.concat(*[F.lpad(F.conv(F.substring(digest, 5 * i + 1, 5), 16, 32), 4, "0")
-                        for i in range(8)])
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV",
-                       "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    def digits(digest: Column) -> Column:
+        return F.concat(*[F.lpad(F.conv(F.substring(digest, 5 * i + 1, 5), 16, 32), 4, "0")
+                          for i in range(8)])
+
+    # Through an array, the payload is digested once and not for every part.
+    return F.translate(F.transform(F.array(F.sha1(payload)), digits)[0],
+                       "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
