@@ -10,29 +10,28 @@ is drawn when ``r`` is the anchor is the mass of ``B_r`` in bin ``e - 1``
 ``k - 1`` distinct ranks; the best of ``m`` trials by an entropy score
 is released.
 
-Everything per reading is an array expression, so the job needs no
-shuffle: the rank-probability matrix depends only on (n, gamma), is
-computed once by Spark and travels in the plan as one array constant of
-n^2 doubles (n is capped, so its size is bounded).
+All trials of a batch of readings are drawn and scored at once in NumPy, and
+no rows are shuffled.  The rank-probability matrix depends only on (n, gamma)
+and travels with the tasks as n^2 doubles.
 """
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetveil.functions.noise import beta_shape, noise_key, uniform
+from fleetveil.functions.noise import beta_shape, noise_key
 from fleetveil.functions.timefmt import entropy
+from fleetveil.session import ship_package
 
 GRID_SIDE = 10
 GRID_STEP = 1e-4
 GRID_CENTRE = 5
 TRUE_CELL = 55
 DEFAULT_ANCHOR = 49
-MAX_RANKS = 200          # bound on n, so the probability constant stays small
-MAX_DRAWS = 32           # draws per trial before the nearest unused ranks fill in
+MAX_RANKS = 200          # bound on n, so the probability matrix stays small
 _BETA_CLASS = "org.apache.commons.math3.special.Beta"
 
 
@@ -110,15 +109,6 @@ def _check_n(n: int) -> None:
         raise ValueError(f"n must be in [2, {MAX_RANKS}], got {n}")
 
 
-def probability_matrix(spark: SparkSession, n: int = 100, gamma: float = 10.0) -> Column:
-    """The n x n rank-probability matrix as one array constant, row-major.
-
-    It depends only on (n, gamma); n <= MAX_RANKS bounds it at 40,000
-    doubles.  Entry ``r * n + e`` is ``P(e | r)`` (0 on the diagonal).
-    """
-    return F.from_json(F.lit(json.dumps(_dense_matrix(spark, n, gamma))), "array<double>")
-
-
 _MATRICES: dict[tuple[int, float], list[float]] = {}
 
 
@@ -134,66 +124,61 @@ def _dense_matrix(spark: SparkSession, n: int, gamma: float) -> list[float]:
     return _MATRICES[key]
 
 
-def rank_sampler(u: Column, probs: list[float], n: int, anchor: int) -> Column:
-    """The rank drawn by uniform ``u`` when ``anchor`` is the real rank.
+def uniforms(keys: np.ndarray, *parts: int | np.ndarray) -> np.ndarray:
+    """Repeatable numbers in [0, 1) from record keys and draw numbers (SplitMix64)."""
+    x = keys.astype(np.uint64)
+    for part in parts:
+        x = x + np.asarray(part, np.uint64) * np.uint64(0xD1B54A32D192ED03) \
+            + np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = x ^ (x >> np.uint64(31))
+    return (x >> np.uint64(11)) / float(2 ** 53)
 
-    Inverse-transform sampling over the ranks e != anchor with chances
-    ``P(e | anchor)``: exactly the distribution of binning a ``B_anchor``
-    draw, evaluated as a balanced comparison tree (about log2(n) lazy
-    comparisons per draw, no rejection loop).
-    """
-    ranks = [e for e in range(n) if e != anchor]
-    cum, total = [], 0.0
-    for e in ranks:
-        total += probs[anchor * n + e]
-        cum.append(total)
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(ranks[lo])
-        mid = (lo + hi) // 2
-        return F.when(u <= F.lit(cum[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-    return tree(0, len(ranks) - 1)
-
-
-def trial_ranks(spark: SparkSession, key: Column, n: int, k: int, m: int,
-                gamma: float, anchor: int) -> Column:
-    """``m`` trials, each an ascending array of ``k - 1`` distinct ranks.
-
-    A trial draws ranks from ``B_anchor`` (binned, anchor skipped) until it
-    has ``k - 1`` distinct ones.  After ``MAX_DRAWS`` draws (a chance far
-    below 1e-40 for the defaults) the ranks nearest the anchor that are
-    still unused fill the gap, so the result is always complete and
-    deterministic.
+
+def draw_trials(keys: np.ndarray, chances: np.ndarray, k: int, m: int, anchor: int) -> np.ndarray:
+    """``m`` trials per key, each with ``k - 1`` distinct ranks, ascending.
+
+    A rank is drawn with its chance in ``chances[anchor]``, and again for as
+    long as the trial has it already.
     """
+    cumulated = np.cumsum(chances[anchor])
+    trials = np.full((len(keys) * m, k - 1), -1)
+    keys, trial = np.repeat(keys, m), np.tile(np.arange(m), len(keys))
+    for place in range(k - 1):
+        left, attempt = np.arange(len(trials)), 0
+        while left.size:
+            u = uniforms(keys[left], trial[left], place, attempt) * cumulated[-1]
+            u = np.minimum(u, np.nextafter(cumulated[-1], 0))
+            rank = np.searchsorted(cumulated, u, side="right")
+            known = (trials[left, :place] == rank[:, None]).any(axis=1)
+            trials[left[~known], place] = rank[~known]
+            left, attempt = left[known], attempt + 1
+    return np.sort(trials, axis=1).reshape(-1, m, k - 1)
+
+
+def score_trials(trials: np.ndarray, chances: np.ndarray, anchor: int) -> np.ndarray:
+    """Entropy score of each trial together with the anchor."""
+    members = np.concatenate([np.full((*trials.shape[:2], 1), anchor), trials], axis=2)
+    score = np.zeros(trials.shape[:2])
+    for i in range(members.shape[2]):
+        others = np.delete(members, i, axis=2)
+        p = chances[members[:, :, i, None], others].prod(axis=2)
+        score -= np.where(p > 0, p * np.log2(np.where(p > 0, p, 1.0)), 0.0)
+    return score
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """A two-dimensional array as one list of ints per row."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.reshape(-1).astype(np.int32)))
+
+
+def _checked_chances(spark: SparkSession, n: int, k: int, m: int, gamma: float) -> np.ndarray:
     if not (2 <= k <= n and m >= 1):
         raise ValueError("require 2 <= k <= n and m >= 1")
-    probs = _dense_matrix(spark, n, gamma)
-    nearest = sorted((r for r in range(n) if r != anchor),
-                     key=lambda r: (abs(r - anchor), r))
-    fill = F.array(*[F.lit(r) for r in nearest])
-    empty = F.array().cast("array<int>")
-
-    def one_trial(t):
-        def step(acc, d):
-            rank = rank_sampler(uniform(key, t, d), probs, n, anchor)
-            return F.when(F.size(acc) >= F.lit(k - 1), acc).otherwise(
-                F.array_distinct(F.array_append(acc, rank)))
-        drawn = F.aggregate(F.sequence(F.lit(0), F.lit(MAX_DRAWS - 1)), empty, step)
-        full = F.when(F.size(drawn) >= F.lit(k - 1), drawn).otherwise(
-            F.concat(drawn, F.slice(F.filter(fill, lambda r: ~F.array_contains(drawn, r)),
-                                    F.lit(1), F.lit(k - 1) - F.size(drawn))))
-        return F.array_sort(full)
-    return F.transform(F.sequence(F.lit(0), F.lit(m - 1)), one_trial)
-
-
-def trial_score(members: Column, probs: Column, n: int) -> Column:
-    """Entropy score of one dummy set from the probability matrix."""
-    def p_of(s):
-        others = F.filter(members, lambda e: e != s)
-        return F.aggregate(others, F.lit(1.0),
-                           lambda acc, e: acc * F.element_at(probs, s * F.lit(n) + e + F.lit(1)))
-    return entropy(F.transform(members, p_of))
+    ship_package(spark)
+    return np.array(_dense_matrix(spark, n, gamma)).reshape(n, n)
 
 
 def dummy_key(seed: int) -> Column:
@@ -203,50 +188,67 @@ def dummy_key(seed: int) -> Column:
 def dummy_trials(readings: DataFrame, k: int = 3, m: int = 15, gamma: float = 10.0,
                  anchor: int = DEFAULT_ANCHOR, seed: int = 0, n: int = 100) -> DataFrame:
     """One row per reading and trial with the trial's ranks, ascending."""
-    trials = trial_ranks(readings.sparkSession, dummy_key(seed), n, k, m, gamma, anchor)
-    return (readings.select("vehicle_id", "seq", F.posexplode(trials).alias("trial", "ranks"))
-            .select("vehicle_id", "seq", F.col("trial").cast("int").alias("trial"), "ranks"))
+    chances = _checked_chances(readings.sparkSession, n, k, m, gamma)
+
+    @F.arrow_udf("array<array<int>>")
+    def trials(keys: pa.Array) -> pa.Array:
+        drawn = draw_trials(keys.to_numpy(), chances, k, m, anchor)
+        ends = np.arange(len(keys) + 1, dtype=np.int32) * m
+        return pa.ListArray.from_arrays(pa.array(ends), _lists(drawn.reshape(-1, k - 1)))
+
+    return (readings.select("vehicle_id", "seq", trials(dummy_key(seed)).alias("trials"))
+            .select("vehicle_id", "seq", F.posexplode("trials").alias("trial", "ranks")))
 
 
 def best_trial(spark: SparkSession, k: int = 3, m: int = 15, gamma: float = 10.0,
-               anchor: int = DEFAULT_ANCHOR, seed: int = 0, n: int = 100) -> Column:
-    """Struct (score_key, neg_trial, trial, score, ranks) of the best trial.
+               anchor: int = DEFAULT_ANCHOR, seed: int = 0, n: int = 100,
+               shuffled: bool = False) -> Column:
+    """Struct (trial, score, cells) of the best trial.
 
     The best has the largest ``round(ln(score), 8)``; ties go to the
-    smallest trial number.  ``array_max`` over structs picks it in-row.
+    smallest trial number.  ``cells`` starts with the anchor, or has a random
+    order when ``shuffled``.
     """
-    probs = probability_matrix(spark, n, gamma)
-    trials = trial_ranks(spark, dummy_key(seed), n, k, m, gamma, anchor)
+    chances = _checked_chances(spark, n, k, m, gamma)
+
+    @F.arrow_udf("trial int, score double, cells array<int>")
+    def best(keys: pa.Array) -> pa.Array:
+        record = keys.to_numpy()
+        trials = draw_trials(record, chances, k, m, anchor)
+        scores = score_trials(trials, chances, anchor)
+        with np.errstate(divide="ignore"):
+            pick = np.round(np.log(scores), 8).argmax(axis=1)
+        row = np.arange(len(record))
+        cells = np.column_stack([np.full(len(record), anchor), trials[row, pick]])
+        if shuffled:
+            order = uniforms(record[:, None], m, np.arange(k)).argsort(axis=1)
+            cells = np.take_along_axis(cells, order, axis=1)
+        return pa.StructArray.from_arrays(
+            [pa.array(pick.astype(np.int32)), pa.array(scores[row, pick]), _lists(cells)],
+            ["trial", "score", "cells"])
 
-    def scored(ranks, i):
-        members = F.concat(F.array(F.lit(anchor)), ranks)
-        score = trial_score(members, probs, n)
-        return F.struct(F.round(F.log(score), 8).alias("score_key"),
-                        (-i).alias("neg_trial"), i.alias("trial"),
-                        score.alias("score"), ranks.alias("ranks"))
-    return F.array_max(F.transform(trials, scored))
+    return best(dummy_key(seed))
+
+
+def _points(cells: Column, k: int) -> Column:
+    return F.array(*[grid_cell(F.col("lat"), F.col("lon"), cells[i]) for i in range(k)])
 
 
 def location_dummies(spark: SparkSession, readings: DataFrame, k: int = 3, m: int = 15,
                      gamma: float = 10.0, anchor: int = DEFAULT_ANCHOR, seed: int = 0,
                      n: int = 100) -> DataFrame:
     """Replace each position by the anchor cell and the best trial's cells."""
-    best = best_trial(spark, k, m, gamma, anchor, seed, n)
-    df = readings.select("vehicle_id", "seq", "lat", "lon", best.alias("_best"))
-    cells = F.concat(F.array(F.lit(anchor)), F.col("_best.ranks"))
-    location = F.transform(cells, lambda c: grid_cell(F.col("lat"), F.col("lon"), c))
-    return df.select("vehicle_id", "seq", location.alias("location"),
-                     F.col("_best.trial").cast("int").alias("best_trial"),
-                     F.col("_best.score").alias("score"))
+    df = readings.select("vehicle_id", "seq", "lat", "lon",
+                         best_trial(spark, k, m, gamma, anchor, seed, n).alias("_best"))
+    return df.select("vehicle_id", "seq", _points(F.col("_best.cells"), k).alias("location"),
+                     F.col("_best.trial").alias("best_trial"), F.col("_best.score").alias("score"))
 
 
 def location_dummies_column(spark: SparkSession, k: int = 3, m: int = 15,
                             gamma: float = 10.0, anchor: int = DEFAULT_ANCHOR,
                             seed: int = 0, n: int = 100) -> Column:
     """The released dummy list as a Column over ``lat``, ``lon``, keys."""
-    best = best_trial(spark, k, m, gamma, anchor, seed, n)
-    cells = F.concat(F.array(F.lit(anchor)), best["ranks"])
-    return F.transform(cells, lambda c: grid_cell(F.col("lat"), F.col("lon"), c))
+    return _points(best_trial(spark, k, m, gamma, anchor, seed, n)["cells"], k)
 
 
 def location_dummies_true_anchor(spark: SparkSession, readings: DataFrame, k: int = 3,
@@ -257,12 +259,6 @@ def location_dummies_true_anchor(spark: SparkSession, readings: DataFrame, k: in
     The first point no longer gives the position away: the true point
     lands at each position with equal chance.
     """
-    best = best_trial(spark, k, m, gamma, TRUE_CELL, seed, n)
-    key = noise_key(seed, F.col("vehicle_id"), F.col("seq"), F.lit("location-order"))
-    df = readings.select("vehicle_id", "seq", "lat", "lon", best.alias("_best"))
-    cells = F.concat(F.array(F.lit(TRUE_CELL)), F.col("_best.ranks"))
-    keyed = F.transform(cells, lambda c, i: F.struct(uniform(key, i).alias("u"),
-                                                     c.alias("cell")))
-    shuffled = F.transform(F.array_sort(keyed), lambda s: s["cell"])
-    location = F.transform(shuffled, lambda c: grid_cell(F.col("lat"), F.col("lon"), c))
-    return df.select("vehicle_id", "seq", location.alias("location"))
+    best = best_trial(spark, k, m, gamma, TRUE_CELL, seed, n, shuffled=True)
+    return (readings.select("vehicle_id", "seq", "lat", "lon", best.alias("_best"))
+            .select("vehicle_id", "seq", _points(F.col("_best.cells"), k).alias("location")))

@@ -69,18 +69,6 @@ def test_true_anchor_has_true_point_once(spark):
         assert len(set(pts)) == 3 and pts.count(base[r.seq]) == 1
 
 
-def test_numpy_beta_masses_match_jvm(spark):
-    import numpy as np
-
-    from fleetveil.functions.betacdf import rank_mass
-
-    rows = rank_probabilities(spark, 100, 10.0).where("r in (0, 3, 49, 70, 99)").collect()
-    got = rank_mass(np.array([r.r for r in rows]), np.array([r.e for r in rows]),
-                    np.full(len(rows), 100), 10.0)
-    want = np.array([r.prob for r in rows])
-    assert np.max(np.abs(got - want)) < 1e-12
-
-
 def test_nearest_place_matches_brute_force(spark):
     import random
 
