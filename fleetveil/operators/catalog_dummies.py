@@ -1,122 +1,70 @@
 """Dummy places from a vehicle's own place catalog.
 
-The real place of a reading is the catalog place nearest to it.  In the
-catalog's popularity order (least used first) its rank is the anchor; two
-dummy ranks are drawn from the Beta distribution with its mode at the
-anchor, so dummies are places of similar popularity, and the best of
-``m`` trials by the entropy score is kept - the same rule as the grid
-dummies, on a list of ``n`` real places.  Catalog sizes differ, so the
-Beta masses for scoring are computed per batch by a vectorised Beta CDF.  The three places are released
-in a seeded random order, and each release counts as one use of each place.
+The real place of a reading is the catalog place nearest to it.  It is
+released together with ``k - 1`` of the least used other places of the same
+catalog, drawn without replacement, in a seeded random order.  Every released
+place counts as used once.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
-
-from fleetveil.functions.betacdf import rank_mass
 
-from fleetveil.functions.noise import beta_draw, beta_shape, noise_key, uniform
-from fleetveil.operators.location import MAX_DRAWS
-from fleetveil.session import materialize, ship_package
+from fleetveil.functions.noise import noise_key, uniform
 from fleetveil.operators.popularity import (nearest_place_releases, popularity_rank,
                                             popularity_update)
 
 
-def _trials(r: Column, n: Column, key: Column, k: int, m: int, gamma: float) -> Column:
-    """``m`` trials of ``k - 1`` distinct dummy ranks drawn from B_r."""
-    mode = r.cast("double") / (n - F.lit(1)).cast("double")
-    alpha, beta = beta_shape(mode, gamma)
-    empty = F.array().cast("array<int>")
+def _with_choices(readings: DataFrame, homes: DataFrame, places: DataFrame,
+                  pool: int) -> DataFrame:
+    """Readings with their real place and the other places to draw from."""
+    # One row of at most pool + 1 places per catalog, so that pool of them are
+    # left when the real place is among them.
+    least_used = (popularity_rank(places).where(F.col("rank") <= pool)
+                  .join(places.select("place_id", "lat", "lon"), "place_id")
+                  .groupBy("catalog_id").agg(F.array_sort(F.collect_list(
+                      F.struct("rank", "place_id", "lat", "lon"))).alias("_least")))
+    real = nearest_place_releases(readings, homes, places).join(
+        places.select("place_id", "lat", "lon"), "place_id")
+    others = F.slice(F.filter("_least", lambda p: p["place_id"] != F.col("place_id")), 1, pool)
+    return real.join(least_used, "catalog_id").withColumn("_others", others)
 
-    def one_trial(t):
-        def step(acc, d):
-            x = beta_draw(alpha, beta, key, t, d)
-            bin_ = F.least(F.floor(x * (n - F.lit(1))), n - F.lit(2)).cast("int")
-            rank = F.when(bin_ >= r, bin_ + F.lit(1)).otherwise(bin_)
-            return F.when(F.size(acc) >= F.lit(k - 1), acc).otherwise(
-                F.array_distinct(F.array_append(acc, rank)))
-        drawn = F.aggregate(F.sequence(F.lit(0), F.lit(MAX_DRAWS - 1)), empty, step)
-        return F.concat(F.array(r), F.array_sort(drawn))
-    return F.transform(F.sequence(F.lit(0), F.lit(m - 1)), one_trial)
 
+def catalog_dummies(readings: DataFrame, homes: DataFrame, places: DataFrame, k: int = 3,
+                    pool: int = 15, seed: int = 0) -> DataFrame:
+    """Per reading ``released``: the real place and ``k - 1`` dummies.
 
-def _score_udf(gamma: float):
-    """Entropy scores of every trial of a batch of readings, in one
-    vectorised pass (``-sum p_s log2 p_s``, ``p_s = prod P(e | s)``)."""
-    @pandas_udf(T.ArrayType(T.DoubleType()))
-    def score(n: pd.Series, trials: pd.Series) -> pd.Series:
-        rows, ts, ss, es, ns = [], [], [], [], []
-        for i, (size, members) in enumerate(zip(n, trials)):
-            for t, mem in enumerate(members):
-                mem = list(mem)
-                for s_ in mem:
-                    for e_ in mem:
-                        if s_ != e_:
-                            rows.append(i)
-                            ts.append(t)
-                            ss.append(s_)
-                            es.append(e_)
-                            ns.append(size)
-        out = [np.zeros(len(m)) for m in trials]
-        if rows:
-            mass = rank_mass(np.array(ss), np.array(es), np.array(ns), gamma)
-            prod: dict = {}
-            for i, t, s_, p in zip(rows, ts, ss, mass):
-                prod[(i, t, s_)] = prod.get((i, t, s_), 1.0) * p
-            for (i, t, _s), p in prod.items():
-                if p > 0:
-                    out[i][t] -= p * math.log2(p)
-        return pd.Series([list(o) for o in out])
-    return score
+    Dummies come from the ``pool`` least used other places.  Readings whose
+    catalog has fewer than ``k`` places are in ``catalog_rejects``.
+    """
+    def place(p, u):
+        return F.struct(u.alias("u"), p["place_id"].alias("place_id"), p["lat"].alias("lat"),
+                        p["lon"].alias("lon"))
 
+    draw = noise_key(seed, F.col("vehicle_id"), F.col("seq"), F.lit("catalog"))
+    order = noise_key(seed, F.col("vehicle_id"), F.col("seq"), F.lit("catalog-order"))
+    drawn = F.slice(F.array_sort(F.transform(
+        "_others", lambda p: place(p, uniform(draw, p["place_id"])))), 1, k - 1)
+    real = F.struct("place_id", "lat", "lon")
+    mixed = F.array_sort(F.transform(
+        F.concat(F.array(place(real, F.lit(0.0))), drawn),
+        lambda p: place(p, uniform(order, p["place_id"]))))
+    ready = _with_choices(readings, homes, places, pool).where(F.size("_others") >= k - 1)
+    return ready.select("vehicle_id", "seq", "catalog_id", F.transform(
+        mixed, lambda p: F.struct(p["place_id"], p["lat"], p["lon"])).cast(
+        "array<struct<place_id:bigint,lat:double,lon:double>>").alias("released"))
 
-def catalog_dummies(readings: DataFrame, homes: DataFrame, places: DataFrame, k: int = 3,
-                    m: int = 15, gamma: float = 10.0, seed: int = 0) -> DataFrame:
-    """Per reading: the real place and ``k - 1`` dummies from its catalog."""
-    ship_package(readings.sparkSession)
-    releases = nearest_place_releases(readings, homes, places)
-    ranks = popularity_rank(places)
-    sizes = places.groupBy("catalog_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    real = (releases.join(ranks.select("place_id", "rank"), "place_id", "inner")
-            .join(sizes, "catalog_id", "inner"))
-    key = noise_key(seed, F.col("vehicle_id"), F.col("seq"), F.lit("catalog"))
-    big = real.where(F.col("n") >= F.lit(k)).withColumn(
-        "_trials", _trials(F.col("rank"), F.col("n"), key, k, m, gamma))
-    # Stored once: the scores come from Python, and the pick below uses
-    # higher-order functions that must not be fused with the Python step.
-    scored = materialize(big.withColumn("_scores",
-                                        _score_udf(gamma)(F.col("n"), F.col("_trials"))))
-    ranked = F.zip_with("_scores", "_trials", lambda sc, mem: F.struct(
-        F.round(F.log(sc), 8).alias("score_key"), mem.alias("members")))
-    indexed = F.transform(ranked, lambda s, i: F.struct(s["score_key"].alias("score_key"),
-                                                        (-i).alias("neg_trial"),
-                                                        s["members"].alias("members")))
-    best = F.array_max(F.filter(indexed, lambda s: F.size(s["members"]) >= F.lit(k)))
-    small = real.where(F.col("n") < F.lit(k)).select(
-        "vehicle_id", "seq", "catalog_id", F.sequence(F.lit(0), F.col("n") - 1).alias("_m"))
-    chosen = scored.select("vehicle_id", "seq", "catalog_id",
-                           best["members"].alias("_m")).unionByName(small)
-    exploded = chosen.select("vehicle_id", "seq", "catalog_id",
-                             F.posexplode("_m").alias("pos", "rank"))
-    placed = exploded.join(ranks.select("catalog_id", "rank", "place_id"),
-                           ["catalog_id", "rank"], "inner") \
-        .join(places.select("place_id", "lat", "lon"), "place_id", "inner")
-    order_key = noise_key(seed, F.col("vehicle_id"), F.col("seq"), F.lit("catalog-order"))
-    item = F.struct(uniform(order_key, F.col("pos")).alias("u"), F.col("place_id"),
-                    F.col("lat"), F.col("lon"))
-    grouped = placed.groupBy("vehicle_id", "seq", "catalog_id") \
-        .agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    return grouped.select("vehicle_id", "seq", "catalog_id", F.transform(
-        "_items", lambda s: F.struct(s["place_id"].alias("place_id"), s["lat"].alias("lat"),
-                                     s["lon"].alias("lon"))).alias("released"))
+
+def catalog_rejects(readings: DataFrame, homes: DataFrame, places: DataFrame, k: int = 3,
+                    pool: int = 15) -> DataFrame:
+    """Readings that ``catalog_dummies`` cannot release, with the reason."""
+    offered = _with_choices(readings, homes, places, pool).select(
+        "vehicle_id", "seq", F.size("_others").alias("_n"))
+    reason = F.when(F.col("_n").isNull(), F.lit("no_catalog")).when(
+        F.col("_n") < k - 1, F.lit("small_catalog"))
+    return (readings.select("vehicle_id", "seq").join(offered, ["vehicle_id", "seq"], "left")
+            .select("vehicle_id", "seq", reason.alias("reason")).where(F.col("reason").isNotNull()))
 
 
 def catalog_use_counts(places: DataFrame, released: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from fleetveil.operators import pixels as px
 from fleetveil.operators.frames import PIXELS_SCHEMA, distinct_frames
+from fleetveil.operators.sequence import HOUR_US, Scan, ordered_scan
 from fleetveil.session import ship_package
 
 SEGMENT_SCHEMA = T.StructType([
@@ -32,7 +33,7 @@ _SESSIONS: dict[str, object] = {}
 def palette(scene_classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Class ids and their RGB colours (at most 256 classes)."""
     rows = (scene_classes.where(F.col("class_id").between(0, 255))
-            .select("class_id", "color").limit(256).collect())
+            .groupBy("class_id").agg(F.min("color").alias("color")).orderBy("class_id").collect())
     ids = np.array([r["class_id"] for r in rows], dtype=np.uint8)
     rgb = np.array([[int(r["color"][i:i + 2], 16) for i in (1, 3, 5)] for r in rows],
                    dtype=np.int32)
@@ -110,16 +111,29 @@ def draw_inset(trail: list, here: tuple | None, size: int) -> np.ndarray:
     return inset
 
 
+def frames_in_order(frames: DataFrame) -> DataFrame:
+    """Every frame that has content, numbered from 1 per vehicle by capture
+    time, then id; frames without a time come first."""
+    ids = distinct_frames(frames.select("frame_id", "vehicle_id", "frame_ts")).withColumn(
+        "_us", F.coalesce(F.unix_micros("frame_ts"), F.lit(0)))
+    numbered = ordered_scan(ids, ["vehicle_id"], ["_us", "frame_id"],
+                            F.floor(F.col("_us") / HOUR_US), {"order_no": Scan("count")})
+    content = distinct_frames(frames.where(F.col("content").isNotNull())
+                              .select("frame_id", "content"))
+    return numbered.select("frame_id", "vehicle_id", "order_no").join(content, "frame_id")
+
+
 def frames_overlay(frames_in_order: DataFrame, trails_in_order: DataFrame,
                    inset_size: int = 300, alpha: float = 0.6) -> DataFrame:
     """Paste each frame's route inset at (0, 0), pairing by index.
 
     ``frames_in_order`` has frame_id, vehicle_id, order_no and content;
     ``trails_in_order`` has vehicle_id, pos, lat, lon and trail.  The k-th
-    frame of a vehicle takes the inset of its k-th reading.
+    frame of a vehicle takes the inset of its k-th reading; a frame beyond
+    the last reading stays as it is.
     """
     pairs = frames_in_order.join(
-        trails_in_order.withColumnRenamed("pos", "order_no"), ["vehicle_id", "order_no"], "inner")
+        trails_in_order.withColumnRenamed("pos", "order_no"), ["vehicle_id", "order_no"], "left")
     src = pairs.select("frame_id", "content", "trail", "lat", "lon")
 
     def run(batches):
@@ -131,6 +145,9 @@ def frames_overlay(frames_in_order: DataFrame, trails_in_order: DataFrame,
                 except px.FrameError:
                     continue
                 h, w, _ = img.shape
+                if pd.isna(row.lat):
+                    out.append((row.frame_id, h, w, img.tobytes()))
+                    continue
                 size = min(inset_size, h, w)
                 trail = [(p["lat"], p["lon"]) for p in (row.trail if row.trail is not None else [])]
                 inset = draw_inset(trail, (row.lat, row.lon), size).astype(np.float64)

@@ -457,19 +457,30 @@ def catalog_dummies(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
                               _read(spark, root, T.PLACE_CATALOG), seed=seed)
 
 
+def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Readings without enough catalog places to hide among."""
+    return cd.catalog_rejects(_readings(spark, root), _read(spark, root, T.VEHICLE_HOMES),
+                              _read(spark, root, T.PLACE_CATALOG))
+
+
+def catalog_use_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Place use counts after all readings' catalog releases."""
+    return cd.catalog_use_counts(_read(spark, root, T.PLACE_CATALOG),
+                                 catalog_dummies(spark, root))
+
+
 def frames_segment(spark: SparkSession, root: str) -> DataFrame:
     """A scene class per pixel (nearest class colour)."""
     return sc.frames_segment(_frames(spark, root), _scenes(spark, root))
 
 
 def frames_overlay(spark: SparkSession, root: str) -> DataFrame:
-    """Frames with the route inset of the reading of the same index."""
-    scanned = ff.frame_folder_scan(_frames(spark, root))
+    """Every frame with the route inset of the vehicle's reading of the same index."""
     readings = _readings(spark, root)
     numbered = trails.trace_slice(readings, 1, 2 ** 62).select("vehicle_id", "seq", "pos")
     trail = trails.trajectory_trail(readings).join(numbered, ["vehicle_id", "seq"]) \
         .join(readings.select("vehicle_id", "seq", "lat", "lon"), ["vehicle_id", "seq"])
-    return sc.frames_overlay(scanned, trail)
+    return sc.frames_overlay(sc.frames_in_order(_frames(spark, root)), trail)
 
 
 def drive_rejects(spark: SparkSession, root: str) -> DataFrame:
