@@ -24,6 +24,8 @@ from fleetveil.session import materialize
 from fleetveil.sinks.tables import write_table
 from fleetveil.sources.commands import parse_commands, rejected_commands
 from fleetveil.sources.gps import READING_COLUMNS, readings_with_payload, rejected_readings
+from fleetveil.streaming.stamps import TIMERS, stage_stamp, timer_line
+
 
 def stream_dedup(readings_payload: DataFrame) -> DataFrame:
     """Keep one reading per vehicle and byte-identical payload: the one
@@ -62,7 +64,7 @@ def fused_release(spark: SparkSession, messages: DataFrame, frames: DataFrame,
     history = command_state_history(parse_commands(commands, catalog))
     f = distinct_frames(frames).select("vehicle_id", "frame_id", "frame_ts")
     paired = one_frame_per_reading(readings, f, within_s)
-    decided = materialize(evaluate_readings(paired, history, "gated"))
+    decided = materialize(stage_stamp(evaluate_readings(stage_stamp(paired), history, "gated")))
     released_gps = release_readings(spark, decided, catalog, seed)
     # Images: only readings with a frame; content joins in by frame_id.
     # A frame paired with several readings is processed once per policy.
@@ -78,28 +80,17 @@ def fused_release(spark: SparkSession, messages: DataFrame, frames: DataFrame,
     images = processed.where(F.col("reason").isNull()).select(
         "frame_id", "image_policy", F.col("content").alias("_content"))
     frame_of = decided.select("vehicle_id", "seq", "frame_id", "image_policy")
-    released = (released_gps.join(frame_of, ["vehicle_id", "seq"], "inner")
-                .join(images, ["frame_id", "image_policy"], "left")
-                .select("vehicle_id", "seq", "ts", "location", "altitude", "acc_x", "acc_y",
-                        "vel", "frame_id", F.col("_content").alias("content")))
+    fused = (released_gps.join(frame_of, ["vehicle_id", "seq"], "inner")
+             .join(images, ["frame_id", "image_policy"], "left"))
+    released = fused.select("vehicle_id", "seq", "ts", "location", "altitude", "acc_x", "acc_y",
+                            "vel", "frame_id", F.col("_content").alias("content"))
     rejected_frames = (processed.where(F.col("reason").isNotNull())
                        .select("frame_id", "vehicle_id", "frame_ts", "reason")
                        .unionByName(null_content.select(
                            "frame_id", "vehicle_id", "frame_ts",
                            F.lit("null_content").alias("reason"))))
-    timer_lines = timer_lines_for(released)
+    timer_lines = stage_stamp(fused).select(
+        "vehicle_id", "seq", F.lit("gps").alias("stream"), timer_line(F.col(TIMERS)).alias("line"))
     return FusedRelease(released=released, rejected_messages=rejected_readings(messages),
                         rejected_commands=rejected_commands(commands, catalog),
                         rejected_frames=rejected_frames, timer_lines=timer_lines)
-
-
-def timer_lines_for(released: DataFrame) -> DataFrame:
-    """One stage-timer line per released record.
-
-    A batch job has no per-record wall clock worth logging, so the line
-    holds the record's processing stamp once per stage (see
-    ``streaming.stamps`` for live per-stage stamps).
-    """
-    stamp = F.unix_micros(F.current_timestamp()) * F.lit(1000)
-    return released.select("vehicle_id", "seq", F.lit("gps").alias("stream"),
-                           F.concat_ws(",", *[stamp.cast("string")] * 5).alias("line"))

@@ -20,6 +20,7 @@ from fleetveil.session import materialize
 from fleetveil.sinks.tables import write_table
 from fleetveil.sources.commands import parse_commands, rejected_commands
 from fleetveil.sources.gps import parse_gps_readings, rejected_readings
+from fleetveil.streaming.stamps import TIMERS, stage_stamp
 
 RELEASED_COLUMNS = ["vehicle_id", "seq", "ts", "location", "altitude", "acc_x",
                     "acc_y", "vel"]
@@ -47,21 +48,26 @@ def release_readings(spark: SparkSession, decided: DataFrame, catalog: DataFrame
     """Anonymise decided readings and keep only the releasable columns.
 
     ``decided`` holds reading columns plus ``speed_policy`` and
-    ``location_policy``.  The select at the end is an allow-list.
+    ``location_policy``.  The select at the end is an allow-list.  Where the
+    rows carry stage timers, they get a stamp after either technique.
     """
     table = technique_table(catalog)
+    timers = [c for c in decided.columns if c == TIMERS]
+    stamp = stage_stamp if timers else (lambda rows: rows)
     cols = ["vehicle_id", "seq", "ts", "lat", "lon", "altitude", "acc_x", "acc_y",
-            "vel", "speed_policy", "location_policy"]
-    sped = apply_speed(decided.select(*cols), table, seed)
-    return sped.select("vehicle_id", "seq", "ts",
-                       location_column(spark, table, seed).alias("location"),
-                       "altitude", "acc_x", "acc_y", "vel")
+            "vel", "speed_policy", "location_policy", *timers]
+    sped = stamp(apply_speed(decided.select(*cols), table, seed))
+    return stamp(sped.select("vehicle_id", "seq", "ts",
+                             location_column(spark, table, seed).alias("location"),
+                             "altitude", "acc_x", "acc_y", "vel", *timers))
 
 
 def gps_release(spark: SparkSession, messages: DataFrame, commands: DataFrame,
                 catalog: DataFrame, seed: int = 0, homes: DataFrame | None = None,
                 mode: str = "gated") -> GpsRelease:
-    """Build the whole GPS job lazily; call ``.write`` to run it.
+    """Decide all readings, store the decisions, and give the job's outputs.
+
+    ``.write`` then anonymises and writes them.
 
     ``homes`` switches the geofence from the fixed home to each vehicle's
     own home; ``mode`` picks the decision rule (see ``policy.decide``).

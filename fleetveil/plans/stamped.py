@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetveil.operators.policy import command_state_history, evaluate_readings
-from fleetveil.operators.techniques import apply_speed, location_column, technique_table
+from fleetveil.plans.gps_release import release_readings
 from fleetveil.sources.commands import parse_commands
 from fleetveil.sources.gps import parse_gps_readings
 from fleetveil.streaming.stamps import TIMERS, stage_stamp, timer_line
@@ -23,13 +23,6 @@ def stamped_gps_release(spark: SparkSession, messages: DataFrame, commands: Data
     readings = stage_stamp(parse_gps_readings(messages))
     history = command_state_history(parse_commands(commands, catalog))
     decided = stage_stamp(evaluate_readings(readings, history))
-    table = technique_table(catalog)
-    cols = ["vehicle_id", "seq", "ts", "lat", "lon", "altitude", "acc_x", "acc_y", "vel",
-            "speed_policy", "location_policy", TIMERS]
-    sped = stage_stamp(apply_speed(decided.select(*cols), table, seed))
-    located = stage_stamp(sped.select("vehicle_id", "seq", "ts",
-                                      location_column(spark, table, seed).alias("location"),
-                                      "altitude", "acc_x", "acc_y", "vel", TIMERS))
-    done = stage_stamp(located)
+    done = stage_stamp(release_readings(spark, decided, catalog, seed))
     return done.select("vehicle_id", "seq", F.lit("gps").alias("stream"),
                        timer_line(F.col(TIMERS)).alias("line"))
