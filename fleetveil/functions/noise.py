@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_ATTEMPTS = 16
+MAX_ATTEMPTS = 64
 _TWO_52 = float(2 ** 52)
 
 

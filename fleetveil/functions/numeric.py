@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  nan, inf, N/A and hex do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer: optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An integer id in a command: optional minus and ASCII digits.
-COMMAND_ID_PATTERN = r"^-?[0-9]+$"
+COMMAND_ID_PATTERN = r"^-?[0-9]+\z"
 
 _INF = float("inf")
 

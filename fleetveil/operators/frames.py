@@ -43,7 +43,7 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
 def scene_priorities(scene_classes: DataFrame) -> dict[int, int]:
     """Class id -> priority for the ids a class map can hold (0..255)."""
     rows = (scene_classes.where(F.col("class_id").between(0, 255))
-            .select("class_id", "priority").limit(256).collect())
+            .groupBy("class_id").agg(F.min("priority").alias("priority")).collect())
     return {int(r["class_id"]): int(r["priority"]) for r in rows}
 
 

@@ -21,7 +21,7 @@ def classify_timer_lines(timer_log: DataFrame) -> DataFrame:
     parts = _stamps(F.col("line"))
     expected = F.coalesce(*[F.when(F.col("stream") == s, F.lit(n))
                             for s, n in STAMPS_PER_STREAM.items()], F.lit(-1))
-    all_int = F.forall(parts, lambda s: s.rlike("^[+-]?[0-9]+$"))
+    all_int = F.forall(parts, lambda s: s.rlike(r"^[+-]?[0-9]+\z"))
     nums = F.transform(parts, lambda s: s.try_cast("bigint"))
     rising = F.forall(F.sequence(F.lit(1), F.greatest(F.size(nums) - 1, F.lit(1))),
                       lambda i: (F.size(nums) < 2) | (F.get(nums, i) >= F.get(nums, i - 1)))
@@ -150,7 +150,7 @@ def redeploy_summary(redeploy_log: DataFrame) -> DataFrame:
     """Per action (add / remove): n, min, mean, median, max in ms."""
     df = redeploy_log.dropDuplicates(["run_id", "line_no"])
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    ns = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    ns = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     ms = F.col("_ns") / F.lit(1e6)
     rows = df.select("action", ns.alias("_ns")).where(F.col("_ns").isNotNull()) \
         .select("action", ms.alias("ms"))

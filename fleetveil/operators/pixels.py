@@ -89,6 +89,8 @@ def decode_png(buf: bytes | None) -> np.ndarray:
     header, idat, seen_end = None, [], False
     for ctype, data in _chunks(buf):
         if ctype == b"IHDR":
+            if len(data) != 13:
+                raise FrameError("bad header length")
             header = struct.unpack(">IIBBBBB", data)
         elif ctype == b"IDAT":
             idat.append(data)
@@ -101,7 +103,8 @@ def decode_png(buf: bytes | None) -> np.ndarray:
         raise FrameError("not 8-bit RGB non-interlaced")
     d = zlib.decompressobj()
     try:
-        raw = d.decompress(b"".join(idat))
+        # One byte more than the header promises is enough to tell a wrong length.
+        raw = d.decompress(b"".join(idat), h * (w * 3 + 1) + 1)
     except zlib.error as exc:
         raise FrameError("bad compressed data") from exc
     if not d.eof or len(raw) != h * (w * 3 + 1):

@@ -20,7 +20,7 @@ from fleetveil.sources.files import export_trace_csv
 from fleetveil.sources.gps import INT_FIELDS, TRACE_FIELDS
 
 SAMPLE_FIELDS = TRACE_FIELDS[1:]          # lat ... orimode
-SAMPLE_PATTERN = r"(^|/)data/([0-9]+)\.txt$"
+SAMPLE_PATTERN = r"(^|/)data/([0-9]+)\.txt\z"
 
 
 def drive_samples(files: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def drive_samples(files: DataFrame) -> DataFrame:
     first_line = F.substring_index(F.col("content"), "\n", 1)
     return samples.select(
         "drive_id",
-        F.regexp_extract("path", SAMPLE_PATTERN, 2).cast("decimal(38,0)").cast("int")
+        F.regexp_extract("path", SAMPLE_PATTERN, 2).try_cast("int")
         .alias("sample_no"),
         F.split(first_line, " ", -1).alias("_values"))
 
@@ -61,18 +61,24 @@ def _numbered_samples(files: DataFrame) -> DataFrame:
     return numbered.withColumn("k", (F.col("_n") - 1).cast("int")).drop("_n")
 
 
+def _complete():
+    """The sample has one value per field and a number that fits an int."""
+    return (F.size("_values") == len(SAMPLE_FIELDS)) & F.col("sample_no").isNotNull()
+
+
 def drive_folder_ingest(files: DataFrame) -> DataFrame:
     """The typed trace: one row per sample that has a timestamp line.
 
     Values are named by position (lat ... orimode); the first 25 are
     doubles, the last 5 ints; 'nan' or unparsable values become null.
     ``timestamp`` is ``ts`` in epoch seconds.  A drive whose format file
-    names other fields is rejected (see ``drive_rejects``); a drive without
-    a format file is read by position.
+    names other fields is rejected (see ``drive_rejects``), and so is a sample
+    that has not exactly 30 values; a drive without a format file is read by
+    position.
     """
     s = _numbered_samples(files)
     t = drive_timestamps(files)
-    j = s.join(t, ["drive_id", "k"], "inner")
+    j = s.where(_complete()).join(t, ["drive_id", "k"], "inner")
     cols = []
     for i, name in enumerate(SAMPLE_FIELDS):
         v = F.get(F.col("_values"), i)
@@ -92,9 +98,12 @@ def drive_rejects(files: DataFrame) -> DataFrame:
         F.col("names") != F.array(*[F.lit(n) for n in SAMPLE_FIELDS])).select("drive_id")
     bad_format = s.join(bad_drives, "drive_id", "left_semi").select(
         "drive_id", "sample_no", F.lit("format_mismatch").alias("reason"))
-    no_ts = s.join(bad_drives, "drive_id", "left_anti").join(t, ["drive_id", "k"], "left_anti") \
-        .select("drive_id", "sample_no", F.lit("no_timestamp").alias("reason"))
-    return no_ts.unionByName(bad_format)
+    good_format = s.join(bad_drives, "drive_id", "left_anti")
+    incomplete = good_format.where(~_complete()).select(
+        "drive_id", "sample_no", F.lit("incomplete_sample").alias("reason"))
+    no_ts = good_format.where(_complete()).join(t, ["drive_id", "k"], "left_anti").select(
+        "drive_id", "sample_no", F.lit("no_timestamp").alias("reason"))
+    return no_ts.unionByName(bad_format).unionByName(incomplete)
 
 
 def drive_ingest_job(files: DataFrame, out_dir: str, export_path: str) -> None:

@@ -11,7 +11,7 @@ from fleetveil.operators.sequence import Scan, ordered_scan
 def frame_number(file_name):
     """The file stem as an integer when it is all ASCII digits (spaces trimmed)."""
     stem = F.trim(F.substring_index(file_name, ".", 1))
-    return F.when(stem.rlike("^[0-9]+$"), stem.try_cast("bigint"))
+    return F.when(stem.rlike(r"^[0-9]+\z"), stem.try_cast("bigint"))
 
 
 def canonical_name(file_name, frame_no):
