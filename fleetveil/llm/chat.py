@@ -72,15 +72,16 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                                 F.lit(1).alias("depth")))
     jumps = []
     for _ in range(reach.count().bit_length()):
-        if reach.where("up is not null").isEmpty():
+        climbing = reach.where("up is not null")
+        if climbing.isEmpty():
             break
-        jumps.append(reach.select("node", "up").where("up is not null"))
+        jumps.append(climbing.select("node", "up"))
         above = reach.select(F.col("node").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("depth").alias("higher"))
-        reach = materialize(reach.join(above, "up", "left").select(
-            "node", F.col("next").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("higher", F.lit(0))).alias("depth")))
+        climbed = climbing.join(above, "up").select(
+            "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("higher")).alias("depth"))
+        reach = materialize(reach.where("up is null").unionByName(climbed))
     rooted = reach.where("up is null").drop("up")
     leaves = rooted.join(messages.select(F.col("parent").alias("node")), "node", "left_anti").join(
         messages.select("node", "conv_id"), "node")
