@@ -14,7 +14,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_ATTEMPTS = 64
+#: About one attempt in five is rejected, so all 24 fail once in 10^16 draws.
+MAX_ATTEMPTS = 24
 _TWO_52 = float(2 ** 52)
 
 
