@@ -147,6 +147,15 @@ def test_packing_keeps_every_token(spark, odd_docs):
     assert sorted(full)[1:] == [256] * (len(full) - 1)
 
 
+@pytest.mark.parametrize("text", [
+    "The the, THE. Émile ÉMILE, straße. ÇA µ ªº Ÿ İstanbul, ΣΑΣ. ", "a,. b., .,, ., , . don't DON'T.",
+    "E\u0301te\u0301, e\u0301. \u212bngstro\u0308m.", "<|endoftext|> <|ENDOFTEXT|> The<|startoftext|>End."])
+def test_word_ids_are_those_of_the_tokenizer(text):
+    words = packing.WordIds(packing.default_tokenizer())
+    ids = words.token_ids([words.codes(text)])[0].tolist()
+    assert ids == words.tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_packing_prefers_related_documents():
     words = packing.word_ids(packing.default_tokenizer())
     texts = ["red green blue " * 3, "iron steel copper", "green red violet", "rain snow hail", "one two",
