@@ -146,6 +146,31 @@ def latency_quantiles_approx(stages: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms")))
 
 
+def latency_by_load(timer_log: DataFrame, span_ns: int = 1_000_000_000) -> DataFrame:
+    """Per stream and load: records and their first-to-last latency in ms.
+
+    A record's load is the number of records of its run and stream that
+    started within ``span_ns`` up to its own start, itself included.  Runs
+    are counted in slices of that span; a record also stands in the slice
+    after its own, so a slice holds all that its records look back on and a
+    long run is spread over many tasks.
+    """
+    stamps = F.col("stamps")
+    records = classify_timer_lines(timer_log).where(F.col("valid")).select(
+        "run_id", "stream", F.element_at(stamps, 1).alias("start"),
+        ((F.element_at(stamps, -1) - F.element_at(stamps, 1)) / F.lit(1e6)).alias("ms"))
+    slice_no = F.call_function("floor", F.col("start") / F.lit(span_ns).cast("decimal(20,0)"))
+    copies = records.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+    recent = (Window.partitionBy("run_id", "stream", "slice").orderBy("start")
+              .rangeBetween(1 - span_ns, Window.currentRow))
+    loads = (copies.withColumn("slice", slice_no + F.col("later"))
+             .withColumn("load", F.count(F.lit(1)).over(recent))
+             .where(F.col("later") == 0).select("stream", "load", "ms"))
+    keys = ["stream", "load"]
+    basic = loads.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("ms").alias("avg_ms"))
+    return basic.join(exact_percentiles(loads, keys, "ms", {"p50_ms": 0.5, "p95_ms": 0.95}), keys)
+
+
 def redeploy_summary(redeploy_log: DataFrame) -> DataFrame:
     """Per action (add / remove): n, min, mean, median, max in ms."""
     df = redeploy_log.dropDuplicates(["run_id", "line_no"])
