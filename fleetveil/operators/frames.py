@@ -10,6 +10,8 @@ it travels to the tasks as a 256-entry lookup table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,8 +49,36 @@ def scene_priorities(scene_classes: DataFrame) -> dict[int, int]:
     return {int(r["class_id"]): int(r["priority"]) for r in rows}
 
 
+# User techniques: name -> fn(pixels, hidden, params) -> pixels.
+_CUSTOM: dict[str, Callable[[np.ndarray, np.ndarray, dict], np.ndarray]] = {}
+
+
+def register_image_technique(
+        name: str, fn: Callable[[np.ndarray, np.ndarray, dict], np.ndarray]) -> None:
+    """Make a user technique available to IMAGE catalog entries named ``name``.
+
+    ``fn`` gets a writable copy of the pixels (height x width x 3 bytes, blue
+    first), which of them are to be hidden (height x width booleans) and the
+    entry's params as text, and returns pixels of the same shape.  A frame on
+    which it fails is withheld.  ``fn`` travels to the tasks: define it in a
+    module that is installed there, or inside another function.
+    """
+    _CUSTOM[name] = fn
+
+
+def _custom_technique(fn, params: dict):
+    def apply(img: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        out = np.asarray(fn(img.copy(), mask.reshape(img.shape[:2]) == 1, params))
+        if out.shape != img.shape or out.dtype != np.uint8:
+            raise ValueError("a technique must return bytes in the shape of the frame")
+        return np.ascontiguousarray(out)
+    return apply
+
+
 def _technique(name: str, params: dict):
     """A pixel technique as ``fn(img, mask) -> img`` from a catalog entry."""
+    if name in _CUSTOM:
+        return _custom_technique(_CUSTOM[name], params)
     if name in ("image.pixelate", "pixelate"):
         cells = int(float(params.get("cells", 50)))
         return lambda img, mask: px.pixelate(img, mask, cells)
@@ -245,8 +275,10 @@ def anonymise_frames(rows: DataFrame, scene_classes: DataFrame,
                 else:
                     reason, img = frame_problem(row.content, False, row.class_map, known)
                     if reason is None:
-                        res = fn(img, px.class_mask(row.class_map, lut))
-                        content = px.encode_png(res)
+                        try:
+                            content = px.encode_png(fn(img, px.class_mask(row.class_map, lut)))
+                        except Exception:  # whatever a user's code raises
+                            reason = "technique_failed"
                 out.append((row.frame_id, row.vehicle_id, row.frame_ts, row.image_policy,
                             content, reason))
             yield pd.DataFrame(out, columns=schema.fieldNames())

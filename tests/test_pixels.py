@@ -111,3 +111,29 @@ def test_mask_keeps_people_and_vehicles():
     out = px.blackout(img, m)
     kept = m.reshape(2, 4) == 0
     assert np.array_equal(out[kept], img[kept]) and not out[~kept].any()
+
+
+def test_user_technique_changes_hidden_pixels_or_withholds_the_frame(spark):
+    from fleetveil.operators.frames import anonymise_frames, register_image_technique
+
+    def invert(pixels, hidden, params):
+        if pixels[0, 0, 0] == int(params["refused"]):
+            raise ValueError("refused")
+        pixels[hidden] = 255 - pixels[hidden]
+        return pixels
+
+    register_image_technique("test.invert", invert)
+    good, bad = image(2, 2), image(2, 2)
+    good[0, 0, 0], bad[0, 0, 0] = 8, 7
+    frames = spark.createDataFrame(
+        [(i, 1, None, 5, bytearray(px.encode_png(x)), bytearray([0, 1, 0, 1]))
+         for i, x in enumerate([good, bad])],
+        "frame_id long, vehicle_id long, frame_ts timestamp, image_policy int, content binary, "
+        "class_map binary")
+    scenes = spark.createDataFrame([(0, 9), (1, 0)], "class_id int, priority int")
+    rows = anonymise_frames(frames, scenes, {5: ("test.invert", {"refused": "7"})}) \
+        .orderBy("frame_id").collect()
+    want = good.copy()
+    want[:, 1] = 255 - want[:, 1]
+    assert np.array_equal(px.decode_png(rows[0].content), want) and rows[0].reason is None
+    assert rows[1].content is None and rows[1].reason == "technique_failed"
