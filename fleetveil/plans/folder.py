@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetveil import tables as T
 from fleetveil.operators import catalog_dummies as cd
+from fleetveil.operators import exposure as ex
 from fleetveil.operators import frames as fr
 from fleetveil.operators import joins as jn
 from fleetveil.operators import latency as lat
@@ -232,6 +233,17 @@ def release_audit(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> D
     return reports.release_audit(job.released, job.decided)
 
 
+def home_inference_audit(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the GPS job's release still tells where each owner lives."""
+    return ex.home_inference_audit(_gps_job(spark, root, seed).released,
+                                   _read(spark, root, T.VEHICLE_HOMES))
+
+
+def late_command_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Readings treated under an outdated policy because a command came late."""
+    return ex.late_command_exposure(_readings(spark, root), parse_commands(spark, root))
+
+
 # --- frames --------------------------------------------------------------------
 
 def _frames(spark, root):
@@ -396,6 +408,11 @@ def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return lat.latency_quantiles_approx(lat.stage_latency(_read(spark, root, T.TIMER_LOG)))
 
 
+def latency_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Latency of records by how many came in within the second before."""
+    return lat.latency_by_load(_read(spark, root, T.TIMER_LOG))
+
+
 def redeploy_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cost of attaching and detaching streams."""
     return lat.redeploy_summary(_read(spark, root, T.REDEPLOY_LOG))
@@ -421,6 +438,11 @@ def gps_message_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_gps_ingest(spark, root).select("vehicle_id", "seq", "msg_ts", "payload")
 
 
+def topic_archive_stream(spark: SparkSession, root: str) -> DataFrame:
+    """All topics archived message by message, run in two legs."""
+    return runs.run_topic_archive(spark, root)
+
+
 def command_state_stream(spark: SparkSession, root: str) -> DataFrame:
     """The state history kept by the command stream, run in two legs."""
     return runs.run_command_state_stream(spark, root).select(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetveil import tables as T
 from fleetveil.plans import folder
-from fleetveil.streaming import runs
+from fleetveil.sources.commands import parse_commands
+from fleetveil.sources.gps import parse_gps_readings
+from fleetveil.streaming import ingest, runs
 
 
 def keyset(df, *cols):
@@ -24,6 +26,17 @@ def test_ingest_stream_lands_each_delivery_once(spark, small):
     assert keyset(landed, "vehicle_id", "seq", "payload") == want
 
 
+def test_jobs_read_the_archive_like_the_topics(spark, small):
+    archive = runs.run_topic_archive(spark, small, slices=3, legs=3)
+    readings = parse_gps_readings(ingest.archived_gps_messages(archive))
+    commands = parse_commands(ingest.archived_commands(archive),
+                              T.read_table(spark, small, T.TECHNIQUE_CATALOG))
+    for got, want in ((readings, folder.parse_gps_readings(spark, small)),
+                      (commands, folder.parse_commands(spark, small))):
+        assert got.count() == want.count()
+        assert keyset(got, *want.columns) == keyset(want, *want.columns)
+
+
 def test_command_stream_equals_history(spark, small):
     stream = runs.run_command_state_stream(spark, small, slices=4, legs=2)
     batch = folder.command_state_history(spark, small)
