@@ -7,6 +7,8 @@ import re
 import pytest
 
 from fleetveil.plans import folder
+from fleetveil.plans.frame_release import decide_frames
+from fleetveil.tables import CAMERA_FRAMES, read_table
 
 
 def plan_of(df) -> str:
@@ -27,3 +29,11 @@ def test_frame_metadata_jobs_skip_image_bytes(spark, small, name):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     frame_scans = [s for s in schemas if "frame_id" in s]
     assert frame_scans and all("content" not in s and "class_map" not in s for s in frame_scans)
+
+
+def test_frames_are_decided_without_their_images(spark, small):
+    history = folder.command_state_history(spark, small)
+    plan = plan_of(decide_frames(read_table(spark, small, CAMERA_FRAMES), history))
+    schemas = [s for s in re.findall(r"ReadSchema: (struct<[^>]*>)", plan) if "frame_id" in s]
+    assert any("content" in s for s in schemas)
+    assert any("content" not in s for s in schemas)

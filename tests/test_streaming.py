@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetveil import tables as T
+from fleetveil.operators.joins import one_frame_per_reading
 from fleetveil.plans import folder
 from fleetveil.sources.commands import parse_commands
 from fleetveil.sources.gps import parse_gps_readings
@@ -57,20 +59,22 @@ def test_gps_stream_matches_batch_release(spark, small):
     released, dropped = runs.run_gps_release_stream(spark, small, seed=3, slices=4, legs=2,
                                                     end_of_input=end_marker(spark, small))
     released = released.where(F.col("vehicle_id") != -1)
+    # A command that arrives after a later reading may leave other speeds behind.
+    commands = T.read_table(spark, small, T.USER_COMMANDS)
+    corrected = {r.vehicle_id for r in commands.where(
+        "msg_ts > cmd_ts + INTERVAL 1 MINUTE").select("vehicle_id").distinct().collect()}
     batch = folder.gps_release(spark, small, seed=3)
     late = keyset(folder.late_row_report(spark, small), "vehicle_id", "seq")
     got = {(r.vehicle_id, r.seq): r for r in released.collect()}
     want = {(r.vehicle_id, r.seq): r for r in batch.collect()}
-    missing = set(want) - set(got)
-    assert missing <= late
-    assert keyset(dropped, "vehicle_id", "seq") <= late
+    dropped_keys = keyset(dropped, "vehicle_id", "seq")
+    assert set(want) - set(got) == dropped_keys <= late
     assert set(got) <= set(want)
-    same_loc = sum(got[k].location == want[k].location for k in got)
-    same_vel = sum(got[k].vel == want[k].vel
-                   or (got[k].vel is not None and want[k].vel is not None
-                       and abs(got[k].vel - want[k].vel) < 1e-9) for k in got)
-    assert same_loc == len(got)
-    assert same_vel >= 0.95 * len(got)
+    assert all(got[k].location == want[k].location for k in got)
+    touched = corrected | {vehicle for vehicle, _ in dropped_keys}
+    exact = [k for k in got if k[0] not in touched]
+    assert len(exact) > len(got) / 4
+    assert [got[k].vel for k in exact] == pytest.approx([want[k].vel for k in exact])
     assert all(r.vel is None or r.vel == 0.0 or 75.0 <= r.vel <= 83.0 for r in got.values())
 
 
@@ -110,3 +114,41 @@ def test_attach_detach_records_every_change(spark, small):
                                                    ("remove", "img"), ("remove", "gps")]
     assert all(r.duration_ns > 0 for r in log)
     assert log[2].running_alongside == "gps"
+
+
+def test_a_row_delivered_again_days_later_lands_once(spark, scratch):
+    schema = "frame_id long, msg_ts timestamp"
+    first, later = dt.datetime(2026, 3, 2, 8), dt.datetime(2026, 3, 9, 8)
+    for rows in ([(1, first), (2, first), (2, first)], [(3, later)], [(1, first), (4, later)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        ingest.start_landing(spark.readStream.schema(schema).parquet(f"{scratch}/in"), ["frame_id"],
+                             f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    landed = spark.read.parquet(f"{scratch}/out")
+    assert sorted(r.frame_id for r in landed.collect()) == [1, 2, 3, 4]
+
+
+def test_a_reading_waits_for_its_frame(spark, scratch):
+    start = dt.datetime(2026, 3, 2, 8)
+
+    def at(seconds):
+        return start + dt.timedelta(seconds=seconds)
+
+    # Made-up batches: the frame of reading 1 comes after it, but in time;
+    # reading 2 has none; the last records only move the watermarks on.
+    batches = [([(7, 1, at(10))], [(7, 50, at(9))]), ([(7, 2, at(13))], [(7, 51, at(11))]),
+               ([(7, 3, at(99))], [(7, 52, at(99.5))]), ([(7, 4, at(999))], [(7, 53, at(999))])]
+    sides = {"readings": "vehicle_id long, seq long, ts timestamp",
+             "frames": "vehicle_id long, frame_id long, frame_ts timestamp"}
+    for batch in batches:
+        for (name, schema), rows in zip(sides.items(), batch):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+                f"{scratch}/{name}")
+        readings, frames = [spark.readStream.schema(schema).parquet(f"{scratch}/{name}")
+                            for name, schema in sides.items()]
+        paired = one_frame_per_reading(readings.withWatermark("ts", "2 seconds"),
+                                       frames.withWatermark("frame_ts", "2 seconds"))
+        (paired.writeStream.format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True)
+         .start().awaitTermination())
+    assert keyset(spark.read.parquet(f"{scratch}/out"), "seq", "frame_id") == {
+        (1, 51), (2, None), (3, 52)}
