@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  nan, inf, N/A and hex do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# The same, but too short to overflow a double.
+SHORT_DECIMAL_PATTERN = (r"^[+-]?([0-9]{1,99}[.]?[0-9]{0,99}|[.][0-9]{1,99})"
+                         r"([eE][+-]?[0-9]{1,2})?\z")
 # An integer: optional sign and ASCII digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An integer id in a command: optional minus and ASCII digits.
@@ -18,9 +21,9 @@ _INF = float("inf")
 
 def finite_double(text: Column) -> Column:
     """The text as a double when it is a finite decimal number, else null."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(value.isNotNull() & ~F.isnan(value)
-                  & (F.abs(value) != F.lit(_INF)), value)
+    value = text.try_cast("double")
+    return (F.when(text.rlike(SHORT_DECIMAL_PATTERN), value)
+            .when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) != F.lit(_INF)), value))
 
 
 def strict_int(text: Column, pattern: str = INTEGER_PATTERN) -> Column:

@@ -2,7 +2,8 @@
 
 A payload is one comma-separated line of 31 fields.  Parsing is pure
 Column expressions (``split``, ``rlike``, ``try_cast``), so it runs inside
-whole-stage codegen and works unchanged on a stream.
+whole-stage codegen and works unchanged on a stream.  Lines are parsed before
+repeated deliveries are dropped, so that numbers and not texts are shuffled.
 """
 
 from __future__ import annotations
@@ -42,12 +43,11 @@ def _split_fields(payload: Column) -> Column:
     text = F.when(payload.endswith("\r"),
                   payload.substr(F.lit(1), F.length(payload) - F.lit(1))
                   ).otherwise(payload)
-    return F.split(text, ",", -1)
+    return F.split(text, ",", N_FIELDS + 1)
 
 
 def field(i: int) -> Column:
-    """Field ``i`` with spaces trimmed.  Plain expressions (no lambdas), so
-    whole-stage codegen shares the split between all fields of a row."""
+    """Field ``i`` with spaces trimmed."""
     return F.trim(F.get(F.col(_FIELDS), i))
 
 
@@ -59,7 +59,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ``bad_position``, the first that applies).
     """
     df = messages.withColumn("_payload", payload_text(F.col("value")))
-    df = df.withColumn(_FIELDS, _split_fields(F.col("_payload")))
+    # As a generator's result, the split is done once a row; Catalyst would
+    # repeat a plain column in every expression and filter that uses it.
+    df = df.withColumn(_FIELDS, F.explode(F.array(_split_fields(F.col("_payload")))))
     reason = (F.when(F.col("_payload").isNull(), F.lit("null_value"))
               .when(F.size(F.col(_FIELDS)) < N_FIELDS, F.lit("short_line"))
               .when(finite_double(field(POS_TIME)).isNull(), F.lit("bad_timestamp"))
@@ -91,34 +93,31 @@ def parse_gps_readings(messages: DataFrame) -> DataFrame:
 
     One row per distinct (vehicle_id, seq) whose payload has at least 31
     fields and finite numbers in fields 0 to 2; other fields that are
-    empty or not finite numbers become null.  Repeated deliveries are
-    identical rows, so one per (vehicle_id, seq) is kept before parsing
-    (measured faster than parsing every copy first).
+    empty or not finite numbers become null.
     """
-    return readings_from_classified(classify_messages(distinct_deliveries(messages)))
+    return distinct_deliveries(readings_from_classified(classify_messages(messages)))
 
 
 def readings_with_payload(messages: DataFrame) -> DataFrame:
     """Readings plus the decoded payload text (``payload``), in one pass."""
-    df = classify_messages(distinct_deliveries(messages))
-    return readings_from_classified(df, F.col("_payload").alias("payload"))
+    return distinct_deliveries(readings_from_classified(
+        classify_messages(messages), F.col("_payload").alias("payload")))
 
 
 def rejected_readings(messages: DataFrame) -> DataFrame:
     """Messages that cannot become readings, with the first reason."""
-    df = classify_messages(distinct_deliveries(messages))
-    return (df.where(F.col("reason").isNotNull())
-            .select("vehicle_id", "seq", "msg_ts", "reason",
-                    F.col("_payload").alias("payload")))
+    return distinct_deliveries(
+        classify_messages(messages).where(F.col("reason").isNotNull())
+        .select("vehicle_id", "seq", "msg_ts", "reason", F.col("_payload").alias("payload")))
 
 
 def trace_csv_scan(messages: DataFrame) -> DataFrame:
     """All 31 fields of every valid message, typed, under their names."""
-    df = classify_messages(distinct_deliveries(messages)).where(F.col("reason").isNull())
+    df = classify_messages(messages).where(F.col("reason").isNull())
     cols = []
     for i, name in enumerate(TRACE_FIELDS):
         if name in INT_FIELDS:
             cols.append(strict_int(field(i)).alias(name))
         else:
             cols.append(finite_double(field(i)).alias(name))
-    return df.select("vehicle_id", "seq", "msg_ts", *cols)
+    return distinct_deliveries(df.select("vehicle_id", "seq", "msg_ts", *cols))
