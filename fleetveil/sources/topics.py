@@ -1,9 +1,8 @@
-"""Message topics as streams: subscription, payload and command lines.
+"""Message topics as streams: subscription, sensor messages and commands.
 
 With the Kafka connector on the classpath a topic is read as a stream of
-``topic, key, value, timestamp``; without it the same columns come from a
-folder of files (see ``streaming.replay``).  Everything downstream only
-needs the payload and the message time.
+``key, value, offset, timestamp``.  Messages are keyed by vehicle, so a
+vehicle's messages share a partition and their offsets count up.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetveil.functions.numeric import strict_long
+
 
 def topic_source(spark: SparkSession, topics: list[str] | str, options: dict[str, str]) -> DataFrame:
     """Subscribe to one or several topics (``kafka.bootstrap.servers`` and
@@ -22,15 +23,19 @@ def topic_source(spark: SparkSession, topics: list[str] | str, options: dict[str
     return reader.load()
 
 
-def message_payload(messages: DataFrame, as_text: bool = True) -> DataFrame:
-    """The payload as text (or bytes) with the message time and topic."""
-    value = F.col("value").cast("string") if as_text else F.col("value")
-    cols = [c for c in ("topic",) if c in messages.columns]
-    return messages.select(*cols, value.alias("payload"), F.col("timestamp").alias("msg_ts"))
+def vehicle_messages(messages: DataFrame) -> DataFrame:
+    """Topic messages as the jobs take them: vehicle_id, seq, msg_ts and value.
+
+    A message whose key is no vehicle id is left out.
+    """
+    vehicle = strict_long(F.col("key").cast("string"))
+    return messages.select(vehicle.alias("vehicle_id"), F.col("offset").alias("seq"),
+                           F.col("timestamp").alias("msg_ts"), "value").where(
+        "vehicle_id is not null")
 
 
-def command_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Owner command lines arriving as text files in ``folder``, one line per
-    command, as rows ``line, msg_ts`` (the arrival time of the micro-batch)."""
-    return (spark.readStream.text(folder)
-            .select(F.col("value").alias("line"), F.current_timestamp().alias("msg_ts")))
+def owner_commands(messages: DataFrame) -> DataFrame:
+    """Topic messages as command lines, issued when they were sent."""
+    return vehicle_messages(messages).select(
+        "vehicle_id", "seq", F.col("msg_ts").alias("cmd_ts"), "msg_ts",
+        F.col("value").cast("string").alias("line"))

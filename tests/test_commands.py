@@ -7,6 +7,7 @@ import datetime as dt
 from fleetveil.operators.policy import (attach_state, command_state_history,
                                         current_policy_state)
 from fleetveil.sources.commands import parse_commands, rejected_commands
+from fleetveil.sources.topics import owner_commands
 
 CATALOG = [("SPEED", 0, "speed.suppress", "{}", None),
            ("SPEED", 1, "speed.bounded_walk", '{"lo": 75.0}', None),
@@ -89,3 +90,13 @@ def test_state_asof_command_first_at_equal_time(spark):
     got = {r.seq: (r.speed_id, r.speed_on)
            for r in attach_state(readings, hist, "ts", "seq").collect()}
     assert got == {100: (0, True), 101: (1, True), 102: (1, False), 1: (0, True)}
+
+
+def test_topic_messages_are_read_as_commands(spark):
+    sent = dt.datetime(2026, 3, 2, 8)
+    topic = spark.createDataFrame(
+        [(b"7", b"change,1,2,1", 4, sent), (b"console", b"change,0,0,0", 5, sent)],
+        "key binary, value binary, offset long, timestamp timestamp")
+    rows = parse_commands(owner_commands(topic), catalog(spark)).collect()
+    assert [(r.vehicle_id, r.seq, r.cmd_ts, r.location_id, r.image_id) for r in rows] == [
+        (7, 4, sent, 1, 2)]
