@@ -164,6 +164,18 @@ def test_packing_prefers_related_documents():
     assert scores[2] > 0 and scores[1] == scores[3] == 0
 
 
+def test_packing_brings_distant_copies_together(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 20_000, 40)) for _ in range(1500)]
+    docs = docs_of(spark, [(i, t, "x") for i, t in enumerate(texts + texts)]).coalesce(1)
+    windows = {}
+    for p in packing.pack(docs, packing.default_tokenizer(), window=2048).collect():
+        windows.setdefault(p.doc_id, set()).add(p.sequence_id)
+    apart = [i for i in range(1500)
+             if min(abs(a - b) for a in windows[i] for b in windows[i + 1500]) > 1]
+    assert len(apart) < 15  # the ends of tasks and windows part a few
+
+
 def test_quality_on_held_out_labels(spark, medium):
     scored = quality.document_quality(spark, medium)
     labels = spark.read.parquet(f"{medium}/labels.parquet")
