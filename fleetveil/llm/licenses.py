@@ -6,7 +6,8 @@ occurrence whole.  An occurrence with at least 0.8 of the template's shingles
 then has a Jaccard similarity of at least 0.8 / 2.2 with its window, and one
 of 32 single-row bands agrees with a probability above 0.999999.  Windows that
 agree in a band are checked exactly: the share of the template's shingles
-found in the window must reach 0.8.
+found in the window must reach 0.8.  A template of fewer than five words is one
+shingle of its own length, looked up among the text's shingles of that length.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ SHINGLE, CONTAINMENT, BANDS = 5, 0.8, 32
 SPAN = 50_000
 KEPT_WORDS = 1_000_000
 
-#: Short notices that grant a public license, by SPDX name.
+#: Short notices on the use of a text, by SPDX name where there is one.
 NOTICES = {
+    "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 "
@@ -53,21 +55,24 @@ class WordHashes(dict):
         self[word] = value = xxhash.xxh64_intdigest(bare)
         return value
 
-    def shingles(self, text: str) -> np.ndarray:
-        """Hashes of the text's five-word shingles; fewer words are one shingle."""
+    def hashes(self, text: str) -> np.ndarray:
         words = text.encode("utf-8", "replace").split()
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        n = min(SHINGLE, len(hashes))
-        out = np.zeros(len(hashes) - n + 1 if n else 0, np.uint64)
-        for i in range(n):
-            out = (out ^ hashes[i:i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
-            out ^= out >> np.uint64(29)
-        return out
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def shingles_of(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words; fewer words have none."""
+    out = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for i in range(size):
+        out = (out ^ hashes[i:i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
 
 
 @dataclass
 class Template:
     name: str
+    size: int  # words of a shingle
     shingles: np.ndarray
     bands: np.ndarray
 
@@ -85,8 +90,11 @@ def band_factors(seed: int = 7) -> np.ndarray:
 def make_templates(notices: dict[str, str], factors: np.ndarray) -> list[Template]:
     out = []
     for name, text in notices.items():
-        shingles = np.unique(WordHashes().shingles(text))
-        out.append(Template(name, shingles, _bands(shingles, factors).min(axis=0)))
+        hashes = WordHashes().hashes(text)
+        size = min(SHINGLE, len(hashes))
+        if size:
+            shingles = np.unique(shingles_of(hashes, size))
+            out.append(Template(name, size, shingles, _bands(shingles, factors).min(axis=0)))
     return out
 
 
@@ -116,13 +124,27 @@ def scan(shingles: np.ndarray, templates: list[Template],
                     yield t.name, int(hits[0]), int(hits[-1] - hits[0] + 1), float(share)
 
 
+def occurrences(hashes: np.ndarray, templates: list[Template],
+                factors: np.ndarray) -> Iterator[tuple[str, int, int, float]]:
+    """Occurrences in a text given by its words' hashes: template, first word,
+    words, containment."""
+    for size in sorted({t.size for t in templates}):
+        shingles, own = shingles_of(hashes, size), [t for t in templates if t.size == size]
+        if size == SHINGLE:
+            for name, first, n, share in scan(shingles, own, factors):
+                yield name, first, n + size - 1, share
+        else:
+            for t in own:
+                for first in np.flatnonzero(shingles == t.shingles[0]):
+                    yield t.name, int(first), size, 1.0
+
+
 def find_licenses(docs: DataFrame, notices: dict[str, str]) -> DataFrame:
     """One row per occurrence of a notice in ``docs`` (``doc_id``, ``text``).
 
     ``first_word`` counts words from 0; ``words`` is the length of the
-    occurrence.  A null or empty text has none, and a notice of fewer than
-    five words only matches a text that consists of it.  Repeated rows give
-    repeated results.
+    occurrence.  A null or empty text has none, and a notice of up to five
+    words only matches its exact words.  Repeated rows give repeated results.
     """
     ship_package(docs.sparkSession)
     factors = band_factors()
@@ -135,9 +157,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str]) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if len(words) > KEPT_WORDS:
                     words.clear()
-                shingles = words.shingles(text.as_py())
-                rows += [(doc_id, name, first, n + SHINGLE - 1, share)
-                         for name, first, n, share in scan(shingles, templates, factors)]
+                rows += [(doc_id, *x) for x in
+                         occurrences(words.hashes(text.as_py()), templates, factors)]
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)],

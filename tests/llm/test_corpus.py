@@ -255,6 +255,14 @@ def test_licenses_whole_and_changed(spark):
     assert rows[0].first_word == len(noise.split()) and rows[0].words == 12
 
 
+def test_short_notices_inside_longer_texts(spark):
+    texts = [PROSE + "All rights reserved. " + PROSE, "all rights reserved", "All rights", PROSE]
+    rows = licenses.find_licenses(docs_of(spark, [(i, t, "x") for i, t in enumerate(texts)]),
+                                  licenses.NOTICES).collect()
+    assert sorted((r.doc_id, r.license, r.first_word, r.words) for r in rows) == [
+        (0, "All-Rights-Reserved", len(PROSE.split()), 3), (1, "All-Rights-Reserved", 0, 3)]
+
+
 def test_top_scores_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     vectors = np.round(rng.normal(size=(300, 8)), 1).astype("f4")
