@@ -74,6 +74,7 @@ class Template:
     name: str
     size: int  # words of a shingle
     shingles: np.ndarray
+    places: dict[int, int]  # where a shingle stands last
     bands: np.ndarray
 
 
@@ -93,16 +94,33 @@ def make_templates(notices: dict[str, str], factors: np.ndarray) -> list[Templat
         hashes = WordHashes().hashes(text)
         size = min(SHINGLE, len(hashes))
         if size:
-            shingles = np.unique(shingles_of(hashes, size))
-            out.append(Template(name, size, shingles, _bands(shingles, factors).min(axis=0)))
+            runs = shingles_of(hashes, size)
+            shingles = np.unique(runs)
+            out.append(Template(name, size, shingles, {x: i for i, x in enumerate(runs.tolist())},
+                                _bands(shingles, factors).min(axis=0)))
     return out
 
 
+def first_end(places: list[int], enough: float) -> int:
+    """How many hits belong to the first occurrence.
+
+    ``places`` are the hits' positions in the template.  Once the occurrence
+    has enough of it, a known position that lies further back starts the next.
+    """
+    seen: set[int] = set()
+    for i, place in enumerate(places):
+        if len(seen) >= enough and place in seen and place <= places[i - 1]:
+            return i
+        seen.add(place)
+    return len(places)
+
+
 def scan(shingles: np.ndarray, templates: list[Template],
          factors: np.ndarray) -> Iterator[tuple[str, int, int, float]]:
     """Occurrences: template, first shingle, shingles covered, containment.
 
-    Overlapping windows that hold the same occurrence give it once.
+    Overlapping windows that hold the same occurrence give it once, and a
+    notice that is repeated at once gives each of its occurrences.
     """
     longest = max((len(t.shingles) for t in templates), default=0)
     last: dict[str, int] = {}
@@ -116,12 +134,21 @@ def scan(shingles: np.ndarray, templates: list[Template],
                 low = np.minimum.reduceat(bands, np.arange(0, len(part), n)) if n > 1 else bands
                 lows[n] = np.minimum(low, np.vstack([low[1:], low[-1:]]))
             for window in np.flatnonzero((lows[n] == t.bands).any(axis=1)):
-                inside = part[window * n:(window + 2) * n]
-                share = np.isin(t.shingles, inside).mean()
-                hits = at + window * n + np.flatnonzero(np.isin(inside, t.shingles))
-                if share >= CONTAINMENT and hits[0] > last.get(t.name, -1):
-                    last[t.name] = int(hits[-1])
-                    yield t.name, int(hits[0]), int(hits[-1] - hits[0] + 1), float(share)
+                start = max(at + window * n, last.get(t.name, -1) + 1)
+                while True:
+                    inside = shingles[start:at + (window + 2) * n]
+                    if np.isin(t.shingles, inside).mean() < CONTAINMENT:
+                        break
+                    # The occurrence may end after the window.
+                    start += int(np.flatnonzero(np.isin(inside, t.shingles))[0])
+                    inside = shingles[start:start + 2 * n]
+                    hits = np.flatnonzero(np.isin(inside, t.shingles))
+                    places = [t.places[x] for x in inside[hits].tolist()]
+                    end = first_end(places, CONTAINMENT * n)
+                    size = int(hits[end - 1]) + 1
+                    yield t.name, start, size, len(set(places[:end])) / n
+                    start += size
+                    last[t.name] = start - 1
 
 
 def occurrences(hashes: np.ndarray, templates: list[Template],

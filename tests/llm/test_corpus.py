@@ -263,6 +263,14 @@ def test_short_notices_inside_longer_texts(spark):
         (0, "All-Rights-Reserved", len(PROSE.split()), 3), (1, "All-Rights-Reserved", 0, 3)]
 
 
+@pytest.mark.parametrize("before", range(9))
+def test_each_repeat_of_a_notice_is_found(before):
+    gpl, factors = licenses.NOTICES["GPL-3.0"], licenses.band_factors()
+    hashes = licenses.WordHashes().hashes("word " * before + (gpl + " ") * 10 + PROSE)
+    found = licenses.occurrences(hashes, licenses.make_templates({"GPL": gpl}, factors), factors)
+    assert list(found) == [("GPL", before + 12 * i, 12, 1.0) for i in range(10)]
+
+
 def test_top_scores_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     vectors = np.round(rng.normal(size=(300, 8)), 1).astype("f4")
