@@ -1,9 +1,8 @@
-"""Exact top-k inner products by term-at-a-time accumulation.
+"""Exact top-k inner products by products of dense blocks.
 
-Vectors become integers.  Rows are packed into blocks; in each pair of a
-query block and a candidate block, the queries' non-zero terms add their
-weighted postings to dense score arrays.  Each query keeps its best few per
-block, and these are merged.
+Vectors become integers.  Rows are packed into blocks, and each query block is
+multiplied with each candidate block as a matrix, because the vectors are
+dense.  Each query keeps its best few per block, and these are merged.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ def usable(vector: Column) -> Column:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows to blocks: ids in order, and the terms' postings as a dense matrix."""
+    """Rows to blocks: ids in order, and the vectors as a dense matrix."""
     for batch in batches:
         for at in range(0, batch.num_rows, BLOCK):
             part = batch.slice(at, BLOCK)
