@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetveil.session import materialize
 from fleetveil.tables import read_table
 
 #: The ASCII white space that separates words.
@@ -29,3 +30,21 @@ def keep_one(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
     return keyed.join(kept.select("key"), "key").dropDuplicates(["key"]).select("doc.*")
+
+
+def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``rows`` with their ``place`` (from 1) in the given order.
+
+    The table is sorted by ranges, so no task sees more than its share.
+    ``rows`` should be a table scan: it is read once more to find the ranges,
+    and rows that tie in ``order`` stand in any order, all in one range.
+    """
+    placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("place", F.monotonically_increasing_id()))
+    # The id holds the range's number in its upper bits and the row's below.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(F.shiftright("place", 33).alias("range")).agg(F.count("*").alias("rows"))
+              .select("range", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")))
+    within = F.col("place").bitwiseAND(F.lit(2 ** 33 - 1)) + 1
+    return (placed.join(F.broadcast(starts), F.shiftright("place", 33) == F.col("range"))
+            .withColumn("place", within + F.col("before")).drop("range", "before"))
