@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -53,7 +56,32 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-_SHIPPED: set[int] = set()
+#: State that is kept by key on disk and saved as changes.
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside use the state store that stateful processors need.
+
+    A stream copies the settings when it starts, so the session's own are put
+    back at once.
+    """
+    before = {name: spark.conf.get(name, None) for name in _KEYED_STATE}
+    try:
+        for name, value in _KEYED_STATE.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -68,7 +96,7 @@ def ship_package(spark: SparkSession) -> None:
     import tempfile
     import zipfile
 
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))

@@ -74,15 +74,20 @@ def _resolved(commands: DataFrame, catalog: DataFrame, dedup: bool = True) -> Da
                          .otherwise(F.col("_reason")))
 
 
-def parse_commands(commands: DataFrame, catalog: DataFrame, dedup: bool = True) -> DataFrame:
-    """Valid command lines, typed; unknown ids become null (unchanged).
+def classified_commands(commands: DataFrame, catalog: DataFrame, dedup: bool = False) -> DataFrame:
+    """Every line with its typed fields, whether it is ``accepted``, and the
+    ``reason`` to report it (an accepted change may name an unknown id).
 
     ``dedup=False`` leaves repeated deliveries in (for streams, where the
-    stateful step downstream drops them with bounded state).
+    stateful step downstream drops them).
     """
-    df = _resolved(commands, catalog, dedup)
-    ok = F.col("reason").isNull() | (F.col("reason") == "unknown_id")
-    return df.where(ok).select(
+    return _resolved(commands, catalog, dedup).withColumn(
+        "accepted", F.col("reason").isNull() | (F.col("reason") == "unknown_id"))
+
+
+def parse_commands(commands: DataFrame, catalog: DataFrame, dedup: bool = True) -> DataFrame:
+    """Valid command lines, typed; unknown ids become null (unchanged)."""
+    return classified_commands(commands, catalog, dedup).where("accepted").select(
         "vehicle_id", "seq", "cmd_ts", "msg_ts", "verb",
         F.when(F.col("verb") == "change", F.col("location_id")).alias("location_id"),
         F.when(F.col("verb") == "change", F.col("image_id")).alias("image_id"),
