@@ -4,8 +4,9 @@
     python -m fleetveil --list
 
 Multi-output jobs (gps_release, frame_release, fused_release, drive_ingest)
-write every output table below ``out_dir``; every other job writes its
-result as one parquet table ``out_dir/<job>``.
+write every output table below ``out_dir``.  The publishing jobs append to the
+message log ``out_dir/log``.  Every other job writes its result as one parquet
+table ``out_dir/<job>``, with the tables of what it left out beside it.
 """
 
 from __future__ import annotations
@@ -20,9 +21,21 @@ from fleetveil.plans.frame_release import frame_release
 from fleetveil.plans.fused_release import fused_release
 from fleetveil.plans.gps_release import gps_release
 from fleetveil.session import build_session
+from fleetveil.sinks.publish import append_to_log
 from fleetveil.sinks.tables import write_table
 from fleetveil.sources.drives import drive_ingest_job
 
+#: What else a job writes: the rows that it could not use, with the reason.
+REJECTS = {
+    "command_state_history": ["rejected_commands"],
+    "frames_decode": ["rejected_frames"],
+    "frame_release_honor_ids": ["rejected_frames", "rejected_commands"],
+    "gps_release_home_geofence": ["rejected_readings", "rejected_commands"],
+}
+#: Topic and key column of each publishing job.
+TOPICS = {"publish_readings": ("gps", "drive_id"), "publish_frames": ("img", "vehicle_id")}
+PARTITIONED = {"policy_switch_log": ["kind"]}
+
 
 def _jobs() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(folder, inspect.isfunction)
@@ -58,8 +71,13 @@ def main(argv: list[str] | None = None) -> int:
                       read(T.SCENE_CLASSES), seed=args.seed).write(out)
     elif args.job == "drive_ingest":
         drive_ingest_job(read(T.DRIVE_FILES), out, f"{out}/trace_csv")
+    elif args.job in TOPICS:
+        topic, key = TOPICS[args.job]
+        append_to_log(getattr(folder, args.job)(spark, root), key, topic, f"{out}/log")
     elif args.job in _jobs():
-        write_table(getattr(folder, args.job)(spark, root), f"{out}/{args.job}")
+        for job in (args.job, *REJECTS.get(args.job, [])):
+            write_table(getattr(folder, job)(spark, root), f"{out}/{job}",
+                        partition_by=PARTITIONED.get(job))
     else:
         print(f"unknown job {args.job!r}; see --list", file=sys.stderr)
         return 2

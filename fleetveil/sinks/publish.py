@@ -1,9 +1,8 @@
 """Publish traces and frames as ordered messages.
 
-A message row is ``(partition key, msg_offset, msg_key, value)``.  The
-writer sends each key's messages to one destination partition in offset
-order: ``repartition`` by the key and ``sortWithinPartitions`` by offset,
-so every file (or topic partition) is a contiguous, ordered run.
+A message row is ``(key, msg_offset, msg_key, value)``.  In a message log each
+key's messages share a partition and stand in offset order; long ones are
+written by several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetveil.operators.sequence import Scan, ordered_scan
 from fleetveil.sources.gps import TRACE_FIELDS
+from fleetveil.sources.message_log import publish
 
 
 def trace_messages(trace: DataFrame) -> DataFrame:
@@ -39,12 +39,13 @@ def frame_messages(scanned: DataFrame) -> DataFrame:
                           F.col("content").alias("value"))
 
 
-def write_ordered(messages: DataFrame, key: str, path: str, fmt: str = "parquet",
-                  mode: str = "overwrite") -> None:
-    """Write each key's messages to one partition, in offset order."""
-    (messages.repartition(F.col(key))
-     .sortWithinPartitions(key, "msg_offset")
-     .write.mode(mode).format(fmt).partitionBy(key).save(path))
+def append_to_log(messages: DataFrame, key: str, topic: str, log: str) -> None:
+    """Append messages to a topic of a message log, each key's in offset order."""
+    nothing = F.lit(None).cast("timestamp")
+    publish(messages.select(F.lit(topic).alias("topic"), F.col(key).alias("vehicle_id"),
+                            F.col("msg_offset").alias("record_id"), nothing.alias("msg_ts"),
+                            nothing.alias("event_ts"), F.col("value").cast("binary").alias("value")),
+            log, order="vehicle_id")
 
 
 def send_to_topic(messages: DataFrame, servers: str, topic: str) -> None:

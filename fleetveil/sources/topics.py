@@ -1,6 +1,7 @@
 """Message topics as streams: subscription, sensor messages and commands.
 
-With the Kafka connector on the classpath a topic is read as a stream of
+Topics live in a message log on shared storage (``sources.message_log``).  With
+the Kafka connector on the classpath a Kafka topic is read as a stream of
 ``key, value, offset, timestamp``.  Messages are keyed by vehicle, so a
 vehicle's messages share a partition and their offsets count up.
 """
@@ -11,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetveil.functions.numeric import strict_long
+from fleetveil.sources.message_log import follow
 
 
-def topic_source(spark: SparkSession, topics: list[str] | str, options: dict[str, str]) -> DataFrame:
-    """Subscribe to one or several topics (``kafka.bootstrap.servers`` and
+def topic_source(spark: SparkSession, topics: list[str] | str, log: str) -> DataFrame:
+    """Subscribe to one or several topics of a message log (a folder)."""
+    return follow(spark, log, [topics] if isinstance(topics, str) else topics)
+
+
+def kafka_source(spark: SparkSession, topics: list[str] | str, options: dict[str, str]) -> DataFrame:
+    """Subscribe to one or several Kafka topics (``kafka.bootstrap.servers`` and
     other reader options go in ``options``)."""
     names = topics if isinstance(topics, str) else ",".join(topics)
-    reader = spark.readStream.format("kafka").option("subscribe", names)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+    return spark.readStream.format("kafka").option("subscribe", names).options(**options).load()
 
 
 def vehicle_messages(messages: DataFrame) -> DataFrame:
