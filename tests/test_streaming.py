@@ -13,6 +13,7 @@ from fleetveil.plans import folder
 from fleetveil.sources.commands import parse_commands
 from fleetveil.sources.gps import parse_gps_readings
 from fleetveil.streaming import ingest, runs
+from fleetveil.streaming.lifecycle import StreamSet
 
 
 def keyset(df, *cols):
@@ -152,3 +153,25 @@ def test_a_reading_waits_for_its_frame(spark, scratch):
          .start().awaitTermination())
     assert keyset(spark.read.parquet(f"{scratch}/out"), "seq", "frame_id") == {
         (1, 51), (2, None), (3, 52)}
+
+
+def test_named_streams_start_one_another(spark, scratch):
+    def counting(name, started_as=None):
+        return (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 2).load().writeStream
+                .format("parquet").option("path", f"{scratch}/{name}").queryName(started_as or name)
+                .option("checkpointLocation", f"{scratch}/ck-{name}").start())
+
+    with StreamSet(spark) as streams:
+        streams.attach("first", counting)
+        assert streams.wait_until("first", lambda: spark.read.parquet(f"{scratch}/first").count() > 6)
+        streams.attach("second", counting)
+        assert streams.active() == ["first", "second"]
+        with pytest.raises(ValueError, match="already attached"):
+            streams.attach("first", counting)
+        with pytest.raises(ValueError, match="named 'other'"):
+            streams.attach("third", lambda name: counting(name, "other"))
+        streams.detach("first")
+        assert streams.active() == ["second"] and streams["second"].isActive
+    assert streams.active() == []
+    assert [r[:2] for r in streams.log] == [("add", "first"), ("add", "second"), ("remove", "first"),
+                                            ("remove", "second")]
