@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetveil.functions.geo import HOME_RADIUS_DEG, planar_distance
@@ -10,9 +10,24 @@ from fleetveil.operators.policy import DAY_US, attach_state, command_state_histo
 from fleetveil.operators.sequence import Scan, ordered_scan, time_bucket
 
 
-def _hours(a: Column, b: Column) -> tuple[Column, Column]:
-    """First and last hour of the span between two times, whichever is first."""
-    return time_bucket(F.least(a, b)), time_bucket(F.greatest(a, b))
+#: A span is cut into at most 32 pieces: hours, or pieces 32, 1024, ... times as long.
+STEP_BITS = 5
+
+
+def _spans(rows: DataFrame, side: str, event: str, arrival: str) -> DataFrame:
+    """Add the first and last hour between two times, and how coarsely to cut them."""
+    first, last = (time_bucket(f(event, arrival)) for f in (F.least, F.greatest))
+    rows = rows.withColumns({f"{side}_first": first, f"{side}_last": last})
+    hours = F.col(f"{side}_last") - F.col(f"{side}_first") + 1
+    return rows.withColumn(f"{side}_level", F.greatest(
+        F.ceil(F.log2(hours) / STEP_BITS) - 1, F.lit(0)).cast("int"))
+
+
+def _pieces(rows: DataFrame, side: str, level: int) -> DataFrame:
+    """One row per piece of each span that is not cut more coarsely."""
+    first, last = (F.shiftright(f"{side}_{end}", STEP_BITS * level) for end in ("first", "last"))
+    return rows.where(F.col(f"{side}_level") <= level).withColumns(
+        {f"{side}_first": first, "piece": F.explode(F.sequence(first, last))})
 
 
 def late_commands(readings: DataFrame, commands: DataFrame) -> DataFrame:
@@ -20,18 +35,23 @@ def late_commands(readings: DataFrame, commands: DataFrame) -> DataFrame:
 
     Such a command was issued by the reading's ``ts`` and arrived after the
     reading, so the spans from event to arrival of the two overlap.  They
-    meet in the first hour that both spans touch.
+    meet in the first piece that both spans touch.  A wrong clock makes a span
+    of years; it is cut into longer pieces, so no row has many copies, and only
+    lengths that occur cost a join.
     """
-    first, last = _hours(F.col("ts"), F.col("msg_ts"))
-    r = readings.select("vehicle_id", "seq", "ts", "msg_ts", first.alias("r_first"),
-                        F.explode(F.sequence(first, last)).alias("hour"))
-    first, last = _hours(F.col("cmd_ts"), F.col("msg_ts"))
+    r = _spans(readings.select("vehicle_id", "seq", "ts", "msg_ts"), "r", "ts", "msg_ts")
     c = commands.select(*[x for x in commands.columns if x not in ("seq", "msg_ts")],
-                        F.col("msg_ts").alias("arrived"), first.alias("c_first"),
-                        F.explode(F.sequence(first, last)).alias("hour"))
-    return r.join(c, ["vehicle_id", "hour"]).where(
-        (F.col("hour") == F.greatest("r_first", "c_first"))
-        & (F.col("cmd_ts") <= F.col("ts")) & (F.col("arrived") > F.col("msg_ts")))
+                        F.col("msg_ts").alias("arrived"))
+    c = _spans(c, "c", "cmd_ts", "arrived")
+    levels = r.select(F.col("r_level").alias("level")).union(c.select("c_level")).distinct()
+    late = None
+    for level in sorted({0, *(x.level for x in levels.collect())}):  # seven at most
+        met = _pieces(r, "r", level).join(_pieces(c, "c", level), ["vehicle_id", "piece"]).where(
+            (F.greatest("r_level", "c_level") == level)
+            & (F.col("piece") == F.greatest("r_first", "c_first"))
+            & (F.col("cmd_ts") <= F.col("ts")) & (F.col("arrived") > F.col("msg_ts")))
+        late = met if late is None else late.union(met)
+    return late
 
 
 def late_command_exposure(readings: DataFrame, commands: DataFrame) -> DataFrame:

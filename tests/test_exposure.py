@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fleetveil.operators.exposure import home_inference_audit, late_command_exposure
+import numpy as np
+from pyspark.sql import functions as F
+
+from fleetveil.operators import exposure
+from fleetveil.operators.exposure import (home_inference_audit, late_command_exposure,
+                                          late_commands)
 
 
 def at(day: int, minute: int) -> dt.datetime:
@@ -48,3 +53,29 @@ def test_late_changes_and_toggles(spark):
     assert [got[1, m].late_commands for m in (10, 20, 30)] == [1, 2, 2]
     assert (got[1, 20].known_speed_policy, got[1, 20].due_speed_policy) == (1, 0)
     assert (got[3, 5].known_image_policy, got[3, 5].due_image_policy) == (1, 0)
+
+
+def test_wrong_clocks_make_few_copies_and_lose_no_pair(spark):
+    rng = np.random.default_rng(4)
+
+    def times(n):
+        """Made-up event and arrival times: seconds, days or thousands of years apart."""
+        arrived = rng.integers(0, 40 * 86_400, n) + 1_772_438_400
+        delay = (10 ** rng.uniform(0, 7, n)).astype(int)
+        event = np.where(rng.integers(0, 9, n) == 0, rng.choice([0, 95_617_584_000], n), arrived - delay)
+        return [(int(i), int(a), int(b)) for i, (a, b) in enumerate(zip(event, arrived))]
+
+    def table(rows, event):
+        return spark.createDataFrame(rows, "seq long, a long, b long").select(
+            F.lit(1).alias("vehicle_id"), "seq", F.timestamp_seconds("a").alias(event),
+            F.timestamp_seconds("b").alias("msg_ts"))
+
+    readings, commands = times(300), times(200)
+    r, c = table(readings, "ts"), table(commands, "cmd_ts").withColumn("number", F.col("seq"))
+    got = sorted((x.seq, x.number) for x in late_commands(r, c).collect())
+    assert got == [(i, j) for i, ts, at in readings for j, cmd, arrived in commands
+                   if cmd <= ts and arrived > at]
+    spans = exposure._spans(r, "r", "ts", "msg_ts")
+    for level in range(7):
+        most = exposure._pieces(spans, "r", level).groupBy("seq").count().agg(F.max("count")).first()[0]
+        assert most <= 33
