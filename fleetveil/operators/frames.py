@@ -1,16 +1,16 @@
 """Camera-frame jobs: decode, mask, anonymise, encode, quarantine.
 
 Frames are rows with PNG bytes and a class map (one class id per pixel).
-Each job is one ``mapInPandas`` pass over Arrow batches, so decoded pixels
-never leave the task that decoded them; Spark partitions the frames and
-keeps batches small (``spark.sql.execution.arrow.maxRecordsPerBatch``).
+Each job is one ``mapInPandas`` pass, so decoded pixels never leave the task
+that decoded them.  A task works on one frame at a time and hands results on
+every ``BATCH_BYTES``, so its memory does not grow with the size of a batch.
 The scene-class table has at most 256 usable rows (class ids are bytes);
 it travels to the tasks as a 256-entry lookup table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetveil.operators import pixels as px
+from fleetveil.operators.jpeg import encode_jpeg
 from fleetveil.session import ship_package
 
 HIDE_BELOW = 7
@@ -37,6 +38,25 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("reason", T.StringType())])
 
 
+#: Results that a task holds before it hands them on.
+BATCH_BYTES = 16 << 20
+
+
+def in_batches(frames_of: Callable[[pd.DataFrame], Iterator[tuple]], schema: T.StructType):
+    """A ``mapInPandas`` function that gives the rows of ``frames_of`` in small batches."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for row in frames_of(batch):
+                held.append(row)
+                size += sum(len(value) for value in row if isinstance(value, (bytes, bytearray)))
+                if size >= BATCH_BYTES:
+                    yield pd.DataFrame(held, columns=schema.fieldNames())
+                    held, size = [], 0
+        yield pd.DataFrame(held, columns=schema.fieldNames())
+    return run
+
+
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per frame_id: a repeated frame_id is an identical delivery."""
     return frames.dropDuplicates(["frame_id"])
@@ -95,19 +115,16 @@ def frames_decode(frames: DataFrame) -> DataFrame:
     src = distinct_frames(frames).where(F.col("content").isNotNull()) \
         .select("frame_id", "vehicle_id", "content")
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for fid, vid, content in zip(pdf["frame_id"], pdf["vehicle_id"], pdf["content"]):
-                try:
-                    img = px.decode_png(content)
-                except px.FrameError:
-                    continue
-                h, w, _ = img.shape
-                out.append((fid, vid, h, w, 3, img.tobytes()))
-            yield pd.DataFrame(out, columns=DECODED_SCHEMA.fieldNames())
+    def run(rows):
+        for fid, vid, content in zip(rows["frame_id"], rows["vehicle_id"], rows["content"]):
+            try:
+                img = px.decode_png(content)
+            except px.FrameError:
+                continue
+            h, w, _ = img.shape
+            yield fid, vid, h, w, 3, img.tobytes()
     ship_package(src.sparkSession)
-    return src.mapInPandas(run, DECODED_SCHEMA)
+    return src.mapInPandas(in_batches(run, DECODED_SCHEMA), DECODED_SCHEMA)
 
 
 def frames_encode(decoded: DataFrame) -> DataFrame:
@@ -116,16 +133,13 @@ def frames_encode(decoded: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("frame_id", T.LongType()),
                            T.StructField("content", T.BinaryType())])
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for fid, h, w, data in zip(pdf["frame_id"], pdf["height"], pdf["width"],
-                                       pdf["data"]):
-                img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
-                out.append((fid, px.encode_png(img)))
-            yield pd.DataFrame(out, columns=["frame_id", "content"])
+    def run(rows):
+        for fid, h, w, data in zip(rows["frame_id"], rows["height"], rows["width"],
+                                   rows["data"]):
+            img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
+            yield fid, px.encode_png(img)
     ship_package(src.sparkSession)
-    return src.mapInPandas(run, schema)
+    return src.mapInPandas(in_batches(run, schema), schema)
 
 
 def class_mask(frames: DataFrame, scene_classes: DataFrame,
@@ -137,15 +151,12 @@ def class_mask(frames: DataFrame, scene_classes: DataFrame,
                   & (F.length("class_map") == F.col("width") * F.col("height")))
            .select("frame_id", "class_map"))
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for fid, cmap in zip(pdf["frame_id"], pdf["class_map"]):
-                m = px.class_mask(cmap, lut)
-                out.append((fid, m.tobytes(), int(m.sum())))
-            yield pd.DataFrame(out, columns=MASK_SCHEMA.fieldNames())
+    def run(rows):
+        for fid, cmap in zip(rows["frame_id"], rows["class_map"]):
+            m = px.class_mask(cmap, lut)
+            yield fid, m.tobytes(), int(m.sum())
     ship_package(src.sparkSession)
-    return src.mapInPandas(run, MASK_SCHEMA)
+    return src.mapInPandas(in_batches(run, MASK_SCHEMA), MASK_SCHEMA)
 
 
 def masked_technique(frames: DataFrame, scene_classes: DataFrame, technique: str,
@@ -159,38 +170,33 @@ def masked_technique(frames: DataFrame, scene_classes: DataFrame, technique: str
                   & (F.length("class_map") == F.col("width") * F.col("height")))
            .select("frame_id", "content", "class_map"))
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for fid, content, cmap in zip(pdf["frame_id"], pdf["content"], pdf["class_map"]):
-                try:
-                    img = px.decode_png(content)
-                except px.FrameError:
-                    continue
-                h, w, _ = img.shape
-                if len(cmap) != h * w:
-                    continue
-                res = fn(img, px.class_mask(cmap, lut))
-                out.append((fid, h, w, res.tobytes()))
-            yield pd.DataFrame(out, columns=PIXELS_SCHEMA.fieldNames())
+    def run(rows):
+        for fid, content, cmap in zip(rows["frame_id"], rows["content"], rows["class_map"]):
+            try:
+                img = px.decode_png(content)
+            except px.FrameError:
+                continue
+            h, w, _ = img.shape
+            if len(cmap) != h * w:
+                continue
+            res = fn(img, px.class_mask(cmap, lut))
+            yield fid, h, w, res.tobytes()
     ship_package(src.sparkSession)
-    return src.mapInPandas(run, PIXELS_SCHEMA)
+    return src.mapInPandas(in_batches(run, PIXELS_SCHEMA), PIXELS_SCHEMA)
 
 
 def frames_resize(frames: DataFrame, width: int = 8, height: int = 6) -> DataFrame:
     """Every decodable frame rescaled to ``width x height`` (bilinear)."""
     decoded = frames_decode(frames)
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for fid, h, w, data in zip(pdf["frame_id"], pdf["height"], pdf["width"],
-                                       pdf["data"]):
-                img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
-                out.append((fid, height, width, px.resize(img, width, height).tobytes()))
-            yield pd.DataFrame(out, columns=PIXELS_SCHEMA.fieldNames())
+    def run(rows):
+        for fid, h, w, data in zip(rows["frame_id"], rows["height"], rows["width"],
+                                   rows["data"]):
+            img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
+            yield fid, height, width, px.resize(img, width, height).tobytes()
     ship_package(decoded.sparkSession)
-    return decoded.select("frame_id", "height", "width", "data").mapInPandas(run, PIXELS_SCHEMA)
+    return decoded.select("frame_id", "height", "width", "data").mapInPandas(
+        in_batches(run, PIXELS_SCHEMA), PIXELS_SCHEMA)
 
 
 def frame_problem(content, frame_ts_missing: bool, cmap, known: np.ndarray,
@@ -220,66 +226,65 @@ def rejected_frames(frames: DataFrame, scene_classes: DataFrame) -> DataFrame:
     """Frames that cannot be anonymised safely, with the first reason."""
     known = px.known_lookup(scene_priorities(scene_classes))
     src = distinct_frames(frames).select("frame_id", "vehicle_id", "file_name", "content",
-                                         "class_map", "frame_ts")
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                reason, _ = frame_problem(row.content, pd.isna(row.frame_ts),
-                                          row.class_map, known)
-                if reason:
-                    out.append((row.frame_id, row.vehicle_id, row.file_name, reason))
-            yield pd.DataFrame(out, columns=REJECT_SCHEMA.fieldNames())
+                                         "class_map", F.col("frame_ts").isNull().alias("timeless"))
+
+    def run(rows):
+        for row in rows.itertuples(index=False):
+            reason, _ = frame_problem(row.content, row.timeless, row.class_map, known)
+            if reason:
+                yield row.frame_id, row.vehicle_id, row.file_name, reason
     ship_package(src.sparkSession)
-    return src.mapInPandas(run, REJECT_SCHEMA)
+    return src.mapInPandas(in_batches(run, REJECT_SCHEMA), REJECT_SCHEMA)
 
 
-RELEASE_SCHEMA_FIELDS = [
+RELEASE_SCHEMA = T.StructType([
     T.StructField("frame_id", T.LongType()), T.StructField("vehicle_id", T.LongType()),
-    T.StructField("frame_ts", T.TimestampType()), T.StructField("image_policy", T.IntegerType()),
-    T.StructField("content", T.BinaryType()), T.StructField("reason", T.StringType())]
+    T.StructField("frame_us", T.LongType()), T.StructField("image_policy", T.IntegerType()),
+    T.StructField("content", T.BinaryType()), T.StructField("reason", T.StringType())])
+ENCODERS = {"png": px.encode_png, "jpeg": encode_jpeg}
 
 
 def anonymise_frames(rows: DataFrame, scene_classes: DataFrame,
-                     techniques: dict[int, tuple[str, dict]],
-                     threshold: int = HIDE_BELOW) -> DataFrame:
+                     techniques: dict[int, tuple[str, dict] | None],
+                     threshold: int = HIDE_BELOW, image_format: str = "png") -> DataFrame:
     """Run each frame's image technique (by ``image_policy``) and re-encode.
 
-    ``techniques`` maps a policy id to (technique name, params); policy
-    ids mapped to ``None`` pass content through unchanged and never reach
-    Python.  Output adds ``reason``: null for a released frame, else why it
+    ``techniques`` maps a policy id to (technique name, params), or to ``None``
+    to leave the pixels.  As ``png`` such frames pass unchanged, byte for byte,
+    and never reach Python; as ``jpeg`` they are re-encoded, whatever class map
+    they have.  Output adds ``reason``: null for a released frame, else why it
     was withheld (a withheld frame is never released unchanged).
     """
+    encode = ENCODERS[image_format]
     passing = [pid for pid, t in techniques.items() if t is None]
-    policy = F.col("image_policy")
+    passes = F.col("image_policy").isin(passing) if passing and image_format == "png" else F.lit(False)
     cols = ["frame_id", "vehicle_id", "frame_ts", "image_policy", "content"]
-    passed = (rows.where(policy.isin(*passing) if passing else F.lit(False))
-              .select(*cols, F.lit(None).cast("string").alias("reason")))
-    work = rows.where(~policy.isin(*passing) if passing else F.lit(True)) \
-        .select(*cols, "class_map")
+    passed = rows.where(passes).select(*cols, F.lit(None).cast("string").alias("reason"))
+    # A null policy passes nowhere, so it is work, to be withheld with a reason.
+    work = rows.where(~F.coalesce(passes, F.lit(False))).select(
+        "frame_id", "vehicle_id", F.unix_micros("frame_ts").alias("frame_us"), "image_policy",
+        "content", "class_map")
     prio = scene_priorities(scene_classes)
     lut, known = px.hidden_lookup(prio, threshold), px.known_lookup(prio)
     fns = {pid: _technique(*t) for pid, t in techniques.items() if t is not None}
-    schema = T.StructType(RELEASE_SCHEMA_FIELDS)
     ship_package(rows.sparkSession)
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                fn = fns.get(int(row.image_policy)) if not pd.isna(row.image_policy) else None
-                content, reason = None, None
-                if fn is None:
-                    reason = "unknown_technique"
-                else:
-                    reason, img = frame_problem(row.content, False, row.class_map, known)
-                    if reason is None:
-                        try:
-                            content = px.encode_png(fn(img, px.class_mask(row.class_map, lut)))
-                        except Exception:  # whatever a user's code raises
-                            reason = "technique_failed"
-                out.append((row.frame_id, row.vehicle_id, row.frame_ts, row.image_policy,
-                            content, reason))
-            yield pd.DataFrame(out, columns=schema.fieldNames())
-    return passed.unionByName(work.mapInPandas(run, schema))
+    def run(rows):
+        for row in rows.itertuples(index=False):
+            policy = None if pd.isna(row.image_policy) else int(row.image_policy)
+            content = None
+            if policy not in fns and policy not in passing:
+                reason = "unknown_technique"
+            else:
+                reason, img = frame_problem(row.content, False, row.class_map, known, policy in fns)
+                if reason is None:
+                    try:
+                        if policy in fns:
+                            img = fns[policy](img, px.class_mask(row.class_map, lut))
+                        content = encode(img)
+                    except Exception:  # whatever a user's code raises
+                        reason = "technique_failed"
+            yield row.frame_id, row.vehicle_id, row.frame_us, row.image_policy, content, reason
+    done = work.mapInPandas(in_batches(run, RELEASE_SCHEMA), RELEASE_SCHEMA)
+    return passed.unionByName(done.withColumn("frame_ts", F.timestamp_micros("frame_us"))
+                              .drop("frame_us"))

@@ -40,47 +40,53 @@ def _chunks(buf: bytes):
     raise FrameError("missing end chunk")
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
 def _unfilter(raw: bytes, h: int, w: int) -> np.ndarray:
-    stride = w * 3
-    rows = np.frombuffer(raw, dtype=np.uint8).reshape(h, stride + 1)
-    out = np.zeros((h, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(h):
-        ftype = int(rows[y, 0])
-        line = rows[y, 1:]
-        if ftype == 0:
-            cur = line.copy()
-        elif ftype == 1:
-            cur = (np.cumsum(line.reshape(w, 3).astype(np.int64), axis=0) % 256
-                   ).astype(np.uint8).reshape(stride)
-        elif ftype == 2:
-            cur = (line.astype(np.int32) + prev).astype(np.uint8)
-        elif ftype in (3, 4):
-            cur = line.astype(np.int32).copy()
-            up = prev.astype(np.int32)
-            for x in range(stride):
-                left = int(cur[x - 3]) if x >= 3 else 0
-                if ftype == 3:
-                    pred = (left + int(up[x])) >> 1
-                else:
-                    pred = _paeth(left, int(up[x]), int(up[x - 3]) if x >= 3 else 0)
-                cur[x] = (int(cur[x]) + pred) & 0xFF
-            cur = cur.astype(np.uint8)
+    """Undo the row filters of a PNG."""
+    rows = np.frombuffer(raw, dtype=np.uint8).reshape(h, w * 3 + 1)
+    kinds, lines = rows[:, 0], rows[:, 1:].reshape(h, w, 3)
+    if kinds.max() > 4:
+        raise FrameError("unknown filter")
+    if kinds.max() > 2:
+        return _unfilter_slanted(kinds, lines)
+    out = np.empty((h, w, 3), dtype=np.uint8)
+    above = np.zeros((w, 3), dtype=np.uint8)
+    for y, kind in enumerate(kinds):
+        if kind == 1:
+            out[y] = np.cumsum(lines[y], axis=0, dtype=np.uint8)
         else:
-            raise FrameError("unknown filter")
-        out[y] = cur
-        prev = cur
+            out[y] = lines[y] + above if kind == 2 else lines[y]
+        above = out[y]
     return out
 
 
+def _unfilter_slanted(kinds: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Undo filters that need the pixels to the left, above and between.
+
+    A pixel's neighbours lie on the two slanted lines before its own, so each
+    slanted line (column plus row is constant) is done at once.
+    """
+    h, w, _ = lines.shape
+    # Row y starts y places later, below a row of zeros.
+    slanted = np.zeros((h + w + 1, h + 1, 3), dtype=np.int16)
+    kind = kinds.astype(np.int16)[:, None]
+    ys = np.arange(h)
+    for t in range(h + w - 1):
+        first, last = max(t - w + 1, 0), min(t + 1, h)
+        y, k = ys[first:last], kind[first:last]
+        left = slanted[t + 1, first + 1:last + 1]
+        up = slanted[t + 1, first:last]
+        corner = slanted[t, first:last]
+        to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+        to_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left,
+                           np.where(to_up <= to_corner, up, corner))
+        guess = np.where(k == 4, nearest, np.where(k == 3, (left + up) >> 1, np.where(
+            k == 2, up, np.where(k == 1, left, 0))))
+        slanted[t + 2, first + 1:last + 1] = (lines[y, t - y] + guess) & 255
+    place = ys[:, None] + np.arange(w) + 2
+    return slanted[place, ys[:, None] + 1].astype(np.uint8)
+
+
 def decode_png(buf: bytes | None) -> np.ndarray:
     """PNG bytes to an ``(H, W, 3)`` BGR array; raises FrameError."""
     if buf is None or len(buf) < 8 or bytes(buf[:8]) != PNG_SIGNATURE:
@@ -109,7 +115,7 @@ def decode_png(buf: bytes | None) -> np.ndarray:
         raise FrameError("bad compressed data") from exc
     if not d.eof or len(raw) != h * (w * 3 + 1):
         raise FrameError("wrong image data length")
-    rgb = _unfilter(raw, h, w).reshape(h, w, 3)
+    rgb = _unfilter(raw, h, w)
     return np.ascontiguousarray(rgb[:, :, ::-1])
 
 
@@ -167,9 +173,9 @@ def bilinear(img: np.ndarray, out_w: int, out_h: int) -> np.ndarray:
     h, w, _ = img.shape
     x0, x1, fx = _axis_samples(w, out_w)
     y0, y1, fy = _axis_samples(h, out_h)
-    f = img.astype(np.float64)
-    top = f[y0][:, x0] * (1 - fx)[None, :, None] + f[y0][:, x1] * fx[None, :, None]
-    bot = f[y1][:, x0] * (1 - fx)[None, :, None] + f[y1][:, x1] * fx[None, :, None]
+    upper, lower = img[y0], img[y1]
+    top = upper[:, x0] * (1 - fx)[None, :, None] + upper[:, x1] * fx[None, :, None]
+    bot = lower[:, x0] * (1 - fx)[None, :, None] + lower[:, x1] * fx[None, :, None]
     return _round_half_up(top * (1 - fy)[:, None, None] + bot * fy[:, None, None])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetveil.operators import pixels as px
-from fleetveil.operators.frames import PIXELS_SCHEMA, distinct_frames
+from fleetveil.operators.frames import PIXELS_SCHEMA, distinct_frames, in_batches
 from fleetveil.operators.sequence import HOUR_US, Scan, ordered_scan
 from fleetveil.session import ship_package
 
@@ -76,23 +76,20 @@ def frames_segment(frames: DataFrame, scene_classes: DataFrame,
     src = distinct_frames(frames).where(F.col("content").isNotNull()) \
         .select("frame_id", "content", "class_map")
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for fid, content, given in zip(pdf["frame_id"], pdf["content"], pdf["class_map"]):
-                try:
-                    img = px.decode_png(content)
-                except px.FrameError:
-                    continue
-                labels = np.asarray(model(img), dtype=np.uint8)
-                h, w, _ = img.shape
-                agree = None
-                if given is not None and len(given) == h * w:
-                    agree = float((np.frombuffer(given, dtype=np.uint8) == labels.reshape(-1)).mean())
-                out.append((fid, h, w, labels.tobytes(), agree))
-            yield pd.DataFrame(out, columns=SEGMENT_SCHEMA.fieldNames())
+    def run(rows):
+        for fid, content, given in zip(rows["frame_id"], rows["content"], rows["class_map"]):
+            try:
+                img = px.decode_png(content)
+            except px.FrameError:
+                continue
+            labels = np.asarray(model(img), dtype=np.uint8)
+            h, w, _ = img.shape
+            agree = None
+            if given is not None and len(given) == h * w:
+                agree = float((np.frombuffer(given, dtype=np.uint8) == labels.reshape(-1)).mean())
+            yield fid, h, w, labels.tobytes(), agree
     ship_package(src.sparkSession)
-    return src.mapInPandas(run, SEGMENT_SCHEMA)
+    return src.mapInPandas(in_batches(run, SEGMENT_SCHEMA), SEGMENT_SCHEMA)
 
 
 def draw_inset(trail: list, here: tuple | None, size: int) -> np.ndarray:
@@ -136,25 +133,22 @@ def frames_overlay(frames_in_order: DataFrame, trails_in_order: DataFrame,
         trails_in_order.withColumnRenamed("pos", "order_no"), ["vehicle_id", "order_no"], "left")
     src = pairs.select("frame_id", "content", "trail", "lat", "lon")
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                try:
-                    img = px.decode_png(row.content)
-                except px.FrameError:
-                    continue
-                h, w, _ = img.shape
-                if pd.isna(row.lat):
-                    out.append((row.frame_id, h, w, img.tobytes()))
-                    continue
-                size = min(inset_size, h, w)
-                trail = [(p["lat"], p["lon"]) for p in (row.trail if row.trail is not None else [])]
-                inset = draw_inset(trail, (row.lat, row.lon), size).astype(np.float64)
-                res = img.copy()
-                top = res[:size, :size].astype(np.float64)
-                res[:size, :size] = np.floor(alpha * inset + (1 - alpha) * top + 0.5).astype(np.uint8)
-                out.append((row.frame_id, h, w, res.tobytes()))
-            yield pd.DataFrame(out, columns=PIXELS_SCHEMA.fieldNames())
+    def run(rows):
+        for row in rows.itertuples(index=False):
+            try:
+                img = px.decode_png(row.content)
+            except px.FrameError:
+                continue
+            h, w, _ = img.shape
+            if pd.isna(row.lat):
+                yield row.frame_id, h, w, img.tobytes()
+                continue
+            size = min(inset_size, h, w)
+            trail = [(p["lat"], p["lon"]) for p in (row.trail if row.trail is not None else [])]
+            inset = draw_inset(trail, (row.lat, row.lon), size).astype(np.float64)
+            res = img.copy()
+            top = res[:size, :size].astype(np.float64)
+            res[:size, :size] = np.floor(alpha * inset + (1 - alpha) * top + 0.5).astype(np.uint8)
+            yield row.frame_id, h, w, res.tobytes()
     ship_package(src.sparkSession)
-    return src.mapInPandas(run, PIXELS_SCHEMA)
+    return src.mapInPandas(in_batches(run, PIXELS_SCHEMA), PIXELS_SCHEMA)

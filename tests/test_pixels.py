@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import zlib
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from fleetveil.operators import pixels as px
+from fleetveil.operators.jpeg import encode_jpeg
 
 
 def image(h=12, w=16, seed=0):
@@ -20,37 +22,31 @@ def test_png_round_trip():
     assert np.array_equal(px.decode_png(px.encode_png(img)), img)
 
 
-def test_png_filters_decode():
-    img = image(5, 4, 1)
+def paeth(a, b, c):
+    """The one of left, above and between that is nearest to a + b - c."""
+    return min((abs(b - c), 0, a), (abs(a - c), 1, b), (abs(a + b - 2 * c), 2, c))[2]
+
+
+@pytest.mark.parametrize("height, width, kinds", [
+    (5, 4, [0, 1, 2, 3, 4]), (23, 9, [4, 3]), (4, 31, [2, 1, 0]), (1, 6, [4]), (7, 1, [3, 4, 1]),
+    (40, 40, [4, 4, 0, 3, 1, 2])])
+def test_png_filters_decode(height, width, kinds):
+    img = image(height, width, 1)
     rgb = img[:, :, ::-1].astype(np.int32)
-    rows = []
-    prev = np.zeros(12, dtype=np.int32)
-    for y in range(5):
-        cur = rgb[y].reshape(-1)
-        ftype = y % 5
+    rows, prev = [], np.zeros(3 * width, dtype=np.int32)
+    for y in range(height):
+        kind, cur = kinds[y % len(kinds)], rgb[y].reshape(-1)
         left = np.concatenate([[0, 0, 0], cur[:-3]])
-        upleft = np.concatenate([[0, 0, 0], prev[:-3]])
-        if ftype == 0:
-            f = cur
-        elif ftype == 1:
-            f = cur - left
-        elif ftype == 2:
-            f = cur - prev
-        elif ftype == 3:
-            f = cur - (left + prev) // 2
-        else:
-            pred = [px._paeth(int(a), int(b), int(c)) for a, b, c in zip(left, prev, upleft)]
-            f = cur - np.array(pred)
-        rows.append(bytes([ftype]) + bytes((f % 256).astype(np.uint8)))
+        corner = np.concatenate([[0, 0, 0], prev[:-3]])
+        guess = [0, left, prev, (left + prev) // 2,
+                 np.array([paeth(*map(int, x)) for x in zip(left, prev, corner)])][kind]
+        rows.append(bytes([kind]) + bytes(((cur - guess) % 256).astype(np.uint8)))
         prev = cur
-    raw = b"".join(rows)
     png = px.encode_png(img)
-    head = png[:33]
-    idat = zlib.compress(raw)
+    idat = zlib.compress(b"".join(rows))
     chunk = len(idat).to_bytes(4, "big") + b"IDAT" + idat + \
         (zlib.crc32(b"IDAT" + idat) & 0xFFFFFFFF).to_bytes(4, "big")
-    end = png[-12:]
-    assert np.array_equal(px.decode_png(head + chunk + end), img)
+    assert np.array_equal(px.decode_png(png[:33] + chunk + png[-12:]), img)
 
 
 def test_truncated_png_is_undecodable():
@@ -137,3 +133,55 @@ def test_user_technique_changes_hidden_pixels_or_withholds_the_frame(spark):
     want[:, 1] = 255 - want[:, 1]
     assert np.array_equal(px.decode_png(rows[0].content), want) and rows[0].reason is None
     assert rows[1].content is None and rows[1].reason == "technique_failed"
+
+
+def street(height=512, width=1024):
+    """A made-up frame: flat areas with hard edges, a slope and some grain."""
+    y, x = np.mgrid[:height, :width]
+    img = np.stack([x * 255 // width, y * 255 // height, (x // 90 + y // 70) % 2 * 200], 2)
+    img[height // 2:] += np.random.default_rng(1).integers(0, 20, (height - height // 2, width, 3))
+    return img.clip(0, 255).astype(np.uint8)
+
+
+def read_jpeg(spark, folder, jpeg: bytes) -> np.ndarray:
+    """Decoded by the session, which did not write it."""
+    with open(f"{folder}/frame.jpg", "wb") as file:
+        file.write(jpeg)
+    row = spark.read.format("image").load(f"{folder}/frame.jpg").select("image.*").first()
+    return np.frombuffer(row.data, np.uint8).reshape(row.height, row.width, -1)
+
+
+@pytest.mark.parametrize("img, most", [
+    (street(), 1.5), (image(61, 77), 3), (image(1, 1), 3), (np.zeros((9, 8, 3), np.uint8), 0.5),
+    (np.full((8, 17, 3), 255, np.uint8), 0.5), (np.tile(np.uint8([[[0] * 3, [255] * 3]]), (40, 20, 1)), 3)])
+def test_jpeg_is_read_back(spark, scratch, img, most):
+    got = read_jpeg(spark, scratch, encode_jpeg(img))
+    assert got.shape == img.shape and np.abs(got.astype(int) - img).mean() <= most
+
+
+def test_release_of_full_size_frames(spark, scratch):
+    from fleetveil.operators.frames import anonymise_frames
+
+    img = street()
+    classes = np.where(np.mgrid[:512, :1024][0] < 300, 3, 12).astype(np.uint8)  # scenery above
+    far = dt.datetime(5000, 1, 1)  # a clock far off
+    frames = spark.createDataFrame(
+        [(i, 1, far, p, bytearray(px.encode_png(img)), bytearray(c) if c else None)
+         for i, (p, c) in enumerate([(0, None), (1, classes.tobytes()), (2, classes.tobytes()), (1, None),
+                                     (9, classes.tobytes()), (None, classes.tobytes())])],
+        "frame_id long, vehicle_id long, frame_ts timestamp, image_policy int, content binary, "
+        "class_map binary")
+    scenes = spark.createDataFrame([(3, 2), (12, 9)], "class_id int, priority int")
+    techniques = {0: None, 1: ("pixelate", {}), 2: ("blur", {})}
+    mask = (classes == 3).astype(np.uint8).reshape(-1)
+    want = [img, px.pixelate(img, mask), px.blur(img, mask)]
+    for image_format in ("png", "jpeg"):
+        rows = anonymise_frames(frames, scenes, techniques, image_format=image_format).selectExpr(
+            "frame_id", "content", "reason", "year(frame_ts) year").orderBy("frame_id").collect()
+        assert [r.reason for r in rows] == [None] * 3 + ["no_class_map"] + ["unknown_technique"] * 2
+        assert {r.year for r in rows} == {5000} and not any(r.content for r in rows[3:])
+        for row, exact in zip(rows, want):
+            if image_format == "png":
+                assert np.array_equal(px.decode_png(row.content), exact)
+            else:
+                assert np.abs(read_jpeg(spark, scratch, row.content).astype(int) - exact).mean() <= 1.5
