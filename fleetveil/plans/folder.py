@@ -298,7 +298,7 @@ def rejected_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def frame_folder_scan(spark: SparkSession, root: str) -> DataFrame:
     """PNG frame files keyed by numeric stem, in capture order."""
-    return ff.frame_folder_scan(_frames(spark, root)).drop("content")
+    return ff.frame_order(_frames(spark, root))
 
 
 def publish_frames(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ def canonical_name(file_name, frame_no):
                   ).otherwise(file_name)
 
 
-def frame_folder_scan(frames: DataFrame, suffix: str = ".png") -> DataFrame:
+def frame_order(frames: DataFrame, suffix: str = ".png") -> DataFrame:
     """Frames whose name ends with ``suffix`` (case-sensitive), keyed by the
     numeric stem and numbered per vehicle in capture order.
 
@@ -28,11 +28,10 @@ def frame_folder_scan(frames: DataFrame, suffix: str = ".png") -> DataFrame:
     names without digits last, then the name, then frame_id.  Digits are
     compared as (length without leading zeros, text), so any length is
     exact; numbering is a skew-safe ordered scan whose buckets are the
-    leading digits.
+    leading digits.  Images take no part in it.
     """
-    f = (frames.dropDuplicates(["frame_id"])
-         .where(F.col("content").isNotNull() & F.col("file_name").endswith(suffix))
-         .select("frame_id", "vehicle_id", "file_name", "content"))
+    f = (frames.where(F.col("content").isNotNull() & F.col("file_name").endswith(suffix))
+         .select("frame_id", "vehicle_id", "file_name").dropDuplicates(["frame_id"]))
     digits = F.regexp_replace(F.col("file_name"), "[^0-9]", "")
     norm = F.regexp_replace(digits, "^0+(?=[0-9])", "")
     f = f.withColumns({"_nodig": digits == "", "_dlen": F.length(norm), "_dig": norm})
@@ -44,4 +43,10 @@ def frame_folder_scan(frames: DataFrame, suffix: str = ".png") -> DataFrame:
     no = frame_number(F.col("file_name"))
     return numbered.select("frame_id", "vehicle_id", "file_name", no.alias("frame_no"),
                            canonical_name(F.col("file_name"), no).alias("canonical_name"),
-                           F.col("order_no").cast("bigint").alias("order_no"), "content")
+                           F.col("order_no").cast("bigint").alias("order_no"))
+
+
+def frame_folder_scan(frames: DataFrame, suffix: str = ".png") -> DataFrame:
+    """The rows of ``frame_order`` with their ``content``."""
+    images = frames.where(F.col("content").isNotNull()).select("frame_id", "content")
+    return frame_order(frames, suffix).join(images.dropDuplicates(["frame_id"]), "frame_id")
