@@ -1,4 +1,4 @@
-"""Mix sources to target weights by whole documents.
+"""Mix sources to target weights, cut at each source's exact budget.
 
 Documents get hash-random keys and stand in key order within their source.
 Running word counts along that order decide where each source's budget is
@@ -51,16 +51,17 @@ def share_out(sources: DataFrame, total: int, max_epochs: int) -> DataFrame:
 
 def mix(docs: DataFrame, size: Column, weights: DataFrame, seed: int = 0,
         max_epochs: int = 3) -> DataFrame:
-    """Every row of ``docs`` as ``doc`` with how often the mix takes it.
+    """Every row of ``docs`` as ``doc`` with how much of it the mix takes.
 
     ``docs`` needs ``doc_id`` and ``source``, and ``size`` counts a row's
     words; ``weights`` has ``source`` and an integer ``weight`` (a missing
     one is 0), null being a source of its own.  The result has ``doc`` (the
-    whole input row), ``size``, ``source_size``, ``target`` and ``times``.
-    All targets together are the size of the table.  The document on which a
-    budget ends is taken if more than half of it fits.  A source without
-    words is taken once.  Rows with equal id and size are interchangeable,
-    so a rerun with the same seed takes the same words.
+    whole input row), ``size``, ``source_size``, ``target``, ``times`` (whole
+    copies taken) and ``words`` (the first words of one more copy).  All
+    targets together are the size of the table, and a source's budget ends at
+    its target to the word.  A source without words is taken once.  Rows with
+    equal id and size are interchangeable, so a rerun with the same seed takes
+    the same words.
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
     part = F.shiftrightunsigned(key, 64 - RANGE_BITS)
@@ -80,12 +81,22 @@ def mix(docs: DataFrame, size: Column, weights: DataFrame, seed: int = 0,
     inside = Window.partitionBy("from", "part").orderBy("key", "doc.doc_id", "size").rowsBetween(
         Window.unboundedPreceding, 0)
     placed = rows.withColumn("running", F.sum("size").over(inside)).join(starts, ["from", "part"])
-    middle = F.col("before") + F.col("running") - F.col("size") / 2
+    start = F.col("before") + F.col("running") - F.col("size")
+    budget = F.floor("target")
     epochs = F.when(F.col("source_size") > 0,
-                    F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
-    rest = F.col("target") - epochs * F.col("source_size")
-    return placed.select("doc", "size", "source_size", "target",
-                         (epochs + (middle < rest).cast("int")).cast("int").alias("times"))
+                    F.floor(budget / F.col("source_size"))).otherwise(F.lit(1))
+    left = budget - epochs * F.col("source_size") - start
+    whole = (F.col("size") > 0) & (left >= F.col("size")) | (F.col("size") == 0) & (left > 0)
+    return placed.select(
+        "doc", "size", "source_size", "target", (epochs + whole.cast("int")).cast("int").alias("times"),
+        F.when(whole, F.lit(0)).otherwise(F.greatest(F.least(left, F.col("size")), F.lit(0)))
+        .cast("bigint").alias("words"))
+
+
+def first_words(text: Column, words: Column) -> Column:
+    """``text`` up to the end of its ``words``-th word."""
+    parts = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    return F.array_join(F.slice(parts, F.lit(1), words.cast("int")), "")
 
 
 def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
@@ -100,4 +111,4 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "source", word_count().alias("size")))
     return mix(docs, F.col("size"), cyclic_weights(docs)).select(
         "doc.doc_id", "size", "source_size", "target",
-        (F.col("times") * F.col("size")).alias("taken"))
+        (F.col("times") * F.col("size") + F.col("words")).alias("taken"))

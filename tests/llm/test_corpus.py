@@ -64,18 +64,35 @@ def test_mix_reaches_targets(spark):
     mixed = mixing.mix(docs, mixing.word_count(), mixing.cyclic_weights(docs)).cache()
     per = mixed.groupBy("doc.source").agg(
         F.first("source_size").alias("size"), F.first("target").alias("target"),
-        F.sum(F.col("size") * F.col("times")).alias("taken"), F.max("times").alias("most")).collect()
+        F.sum(F.col("size") * F.col("times") + F.col("words")).alias("taken"),
+        F.max(F.col("times") + (F.col("words") > 0).cast("int")).alias("most"),
+        F.sum((F.col("words") > 0).cast("int")).alias("cut")).collect()
     sizes = {r.source: r["size"] for r in per}
     targets = {r.source: r.target for r in per}
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     for r in per:
-        assert abs(r.taken - r.target) <= 7 and r.most <= 3 and r.target <= 3 * r["size"]
+        assert r.taken == int(r.target) and r.cut <= 1
+        assert r.most <= 3 and r.target <= 3 * r["size"]
     again = mixing.mix(docs.repartition(5), mixing.word_count(), mixing.cyclic_weights(docs))
-    key = ["doc.doc_id", "times"]
+    key = ["doc.doc_id", "times", "words"]
     assert sorted(map(tuple, mixed.select(*key).fillna(-1).collect())) == \
         sorted(map(tuple, again.select(*key).fillna(-1).collect()))
 
 
+def test_a_source_of_one_long_document_is_cut(spark):
+    docs = docs_of(spark, [(1, "w " * 1000, "a"), (2, "w " * 10, "b"), (3, None, "c")])
+    got = {r.doc.doc_id: (r.target, r.times, r.words)
+           for r in mixing.mix(docs, mixing.word_count(), mixing.cyclic_weights(docs)).collect()}
+    assert got == {1: (980.0, 0, 980), 2: (30.0, 3, 0), 3: (0.0, 1, 0)}
+    assert mixing.mix(docs.limit(0), mixing.word_count(), mixing.cyclic_weights(docs)).count() == 0
+
+
+def test_first_words_keep_the_text_between(spark):
+    row = spark.createDataFrame([(" a\n\tb  c\u00a0d e ",)], "text string").select(
+        *[mixing.first_words(F.col("text"), F.lit(n)) for n in (1, 2, 3, 4)]).first()
+    assert tuple(row) == (" a", " a\n\tb", " a\n\tb  c\u00a0d", " a\n\tb  c\u00a0d e")
+
+
 def slow_fingerprint(text: str) -> int:
     words = text.encode().lower().split()
     grams = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
