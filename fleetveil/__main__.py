@@ -3,8 +3,8 @@
     python -m fleetveil <job> <data_folder> <out_dir> [--seed N]
     python -m fleetveil --list
 
-Multi-output jobs (gps_release, frame_release, fused_release, drive_ingest)
-write every output table below ``out_dir``.  The publishing jobs append to the
+Multi-output jobs (gps_release, frame_release, unsegmented_frame_release,
+fused_release, drive_ingest) write every output table below ``out_dir``.  The publishing jobs append to the
 message log ``out_dir/log``.  Every other job writes its result as one parquet
 table ``out_dir/<job>``, with the tables of what it left out beside it.
 """
@@ -20,6 +20,7 @@ from fleetveil.plans import folder
 from fleetveil.plans.frame_release import frame_release
 from fleetveil.plans.fused_release import fused_release
 from fleetveil.plans.gps_release import gps_release
+from fleetveil.plans.unsegmented import unsegmented_frame_release
 from fleetveil.session import build_session
 from fleetveil.sinks.publish import append_to_log
 from fleetveil.sinks.tables import write_table
@@ -65,6 +66,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "frame_release":
         frame_release(spark, read(T.CAMERA_FRAMES), read(T.USER_COMMANDS),
                       read(T.TECHNIQUE_CATALOG), read(T.SCENE_CLASSES)).write(out)
+    elif args.job == "unsegmented_frame_release":
+        unsegmented_frame_release(spark, read(T.CAMERA_FRAMES), read(T.USER_COMMANDS),
+                                  read(T.TECHNIQUE_CATALOG), read(T.SCENE_CLASSES)).write(out)
     elif args.job == "fused_release":
         fused_release(spark, read(T.GPS_MESSAGES), read(T.CAMERA_FRAMES),
                       read(T.USER_COMMANDS), read(T.TECHNIQUE_CATALOG),

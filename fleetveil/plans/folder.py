@@ -20,6 +20,7 @@ from fleetveil.operators import policy as pol
 from fleetveil.operators import popularity as pop
 from fleetveil.operators import routing as rt
 from fleetveil.operators import scene as sc
+from fleetveil.operators import scene_model as scm
 from fleetveil.operators import switches as sw
 from fleetveil.operators import trails
 from fleetveil.operators.speed import speed_walk as _speed_walk
@@ -27,6 +28,7 @@ from fleetveil.plans import frame_release as frl
 from fleetveil.plans import fused_release as fu
 from fleetveil.plans import gps_release as gps
 from fleetveil.plans import reports, stamped
+from fleetveil.plans import unsegmented as uns
 from fleetveil.sources import catalog as cat
 from fleetveil.sinks import publish as pub
 from fleetveil.sources import commands as cmd
@@ -324,6 +326,23 @@ def frame_release_honor_ids(spark: SparkSession, root: str) -> DataFrame:
         "frame_id", "vehicle_id", "frame_ts", "image_policy", "content")
 
 
+def _unsegmented_job(spark, root):
+    return uns.unsegmented_frame_release(
+        spark, _frames(spark, root), _read(spark, root, T.USER_COMMANDS),
+        _read(spark, root, T.TECHNIQUE_CATALOG), _scenes(spark, root))
+
+
+def unsegmented_frame_release(spark: SparkSession, root: str) -> DataFrame:
+    """Frames withheld for want of a class map, released by a learned one."""
+    return _unsegmented_job(spark, root).frames.select(
+        "frame_id", "vehicle_id", "held_out", "class_map", "content")
+
+
+def scene_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of pixels per scene class that the learned class maps get right."""
+    return _unsegmented_job(spark, root).accuracy
+
+
 # --- joins and fusion ----------------------------------------------------------------
 
 def reading_frame_left_join(spark: SparkSession, root: str) -> DataFrame:
@@ -492,8 +511,9 @@ def catalog_use_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frames_segment(spark: SparkSession, root: str) -> DataFrame:
-    """A scene class per pixel (nearest class colour)."""
-    return sc.frames_segment(_frames(spark, root), _scenes(spark, root))
+    """A scene class per pixel, learned from the frames that carry class maps."""
+    frames, scenes = _frames(spark, root), _scenes(spark, root)
+    return sc.frames_segment(frames, scenes, scm.fit_scene_model(frames, scenes))
 
 
 def frames_overlay(spark: SparkSession, root: str) -> DataFrame:
