@@ -75,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
                       read(T.SCENE_CLASSES), seed=args.seed).write(out)
     elif args.job == "drive_ingest":
         drive_ingest_job(read(T.DRIVE_FILES), out, f"{out}/trace_csv")
+    elif args.job == "release_correction":
+        changes = folder.release_correction(spark, root, args.seed, f"{out}/released_readings")
+        write_table(changes, f"{out}/release_correction")
     elif args.job in TOPICS:
         topic, key = TOPICS[args.job]
         append_to_log(getattr(folder, args.job)(spark, root), key, topic, f"{out}/log")

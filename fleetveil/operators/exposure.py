@@ -1,4 +1,4 @@
-"""What a policy or a release gave away: late commands and guessable homes."""
+"""What a policy or a release gave away: late commands, guessable homes and speeds."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetveil.functions.geo import HOME_RADIUS_DEG, planar_distance
+from fleetveil.operators.latency import exact_percentiles
 from fleetveil.operators.policy import DAY_US, attach_state, command_state_history, decide
 from fleetveil.operators.sequence import Scan, ordered_scan, time_bucket
+from fleetveil.session import materialize
 
 
 #: A span is cut into at most 32 pieces: hours, or pieces 32, 1024, ... times as long.
@@ -134,3 +136,38 @@ def home_inference_audit(released: DataFrame, homes: DataFrame,
         F.col("best.lat").alias("guess_lat"), F.col("best.lon").alias("guess_lon"),
         error.alias("error_deg"),
         (error < F.coalesce("radius_deg", F.lit(radius))).alias("found"))
+
+
+#: Metres of a degree of latitude.
+DEGREE_M = 111_320
+
+
+def speed_inference_audit(released: DataFrame, readings: DataFrame, within_s: float = 2.0,
+                          close_kmh: float = 5.0) -> DataFrame:
+    """Guess each true speed from two released positions, and judge the guesses.
+
+    A row is compared with its vehicle's last one of an earlier ``ts``, at most
+    ``within_s`` seconds before.  ``found`` counts the guesses less than
+    ``close_kmh`` off; vehicles without a guess give no row.
+    """
+    point = F.get("location", 0)
+    rows = released.select("vehicle_id", "seq", "ts", point["lat"].alias("lat"),
+                           point["lon"].alias("lon"))
+    rows = materialize(rows.join(readings.select("vehicle_id", "seq", "vel"), ["vehicle_id", "seq"]))
+    # Rows of one instant share their predecessor, the last row of the instant before.
+    instants = rows.groupBy("vehicle_id", "ts").agg(
+        F.max_by(F.struct("ts", "lat", "lon"), "seq").alias("last"))
+    before = ordered_scan(instants, ["vehicle_id"], ["ts"], time_bucket(F.col("ts")),
+                          {"before": Scan("prev", F.col("last"))})
+    seconds = (F.unix_micros("ts") - F.unix_micros("before.ts")) / 1e6
+    before = before.where(seconds <= within_s).select("vehicle_id", "ts", "before",
+                                                      seconds.alias("seconds"))
+    north = F.col("lat") - F.col("before.lat")
+    east = (F.col("lon") - F.col("before.lon")) * F.cos(F.radians("lat"))
+    guess = 3.6 * DEGREE_M * F.sqrt(north * north + east * east) / F.col("seconds")
+    errors = materialize(rows.join(before, ["vehicle_id", "ts"]).select(
+        "vehicle_id", F.abs(guess - F.col("vel")).alias("error")).where("error is not null"))
+    counts = errors.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("guesses"), F.count_if(F.col("error") < close_kmh).alias("found"))
+    return counts.join(exact_percentiles(errors, ["vehicle_id"], "error", {"median_error": 0.5}),
+                       "vehicle_id")

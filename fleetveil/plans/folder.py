@@ -24,11 +24,13 @@ from fleetveil.operators import scene_model as scm
 from fleetveil.operators import switches as sw
 from fleetveil.operators import trails
 from fleetveil.operators.speed import speed_walk as _speed_walk
+from fleetveil.plans import correction as cor
 from fleetveil.plans import frame_release as frl
 from fleetveil.plans import fused_release as fu
 from fleetveil.plans import gps_release as gps
 from fleetveil.plans import reports, stamped
 from fleetveil.plans import unsegmented as uns
+from fleetveil.session import stage_folder
 from fleetveil.sources import catalog as cat
 from fleetveil.sinks import publish as pub
 from fleetveil.sources import commands as cmd
@@ -241,6 +243,23 @@ def home_inference_audit(spark: SparkSession, root: str, seed: int = DEFAULT_SEE
                                    _read(spark, root, T.VEHICLE_HOMES))
 
 
+def speed_inference_audit(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the GPS job's released positions give back the true speeds."""
+    return ex.speed_inference_audit(_gps_job(spark, root, seed).released, _readings(spark, root))
+
+
+def release_correction(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                       path: str | None = None) -> DataFrame:
+    """Speeds of a first GPS release that late commands change, replaced in its table.
+
+    The table is written to ``path``, or to the run's own stage folder.
+    """
+    late = cor.late_release(spark, _read(spark, root, T.GPS_MESSAGES),
+                            _read(spark, root, T.USER_COMMANDS),
+                            _read(spark, root, T.TECHNIQUE_CATALOG), seed)
+    return late.write(path or f"{stage_folder(spark)}/released_readings")
+
+
 def late_command_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Readings treated under an outdated policy because a command came late."""
     return ex.late_command_exposure(_readings(spark, root), parse_commands(spark, root))
