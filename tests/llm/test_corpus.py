@@ -303,6 +303,16 @@ def test_top_scores_match_all_pairs(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_scores_of_sparse_and_uneven_vectors(spark):
+    rows = [(0, [0.0, 1.0, 0.0, 2.0]), (50, []), (1, [5.0]), (2, [0.0, 0.5]), (2, [0.0, 0.5]), (3, [0.0] * 9)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").coalesce(1)
+    got = top_scores.top_scores(table, F.col("vec_id") % 50 == 0, k=3).collect()
+    half = 128 * 256
+    assert sorted(map(tuple, got)) == [(0, 1, 2, half), (0, 2, 2, half), (0, 3, 1, 0),
+                                       (50, 1, 0, 0), (50, 2, 1, 0), (50, 3, 2, 0)]
+    assert top_scores.top_scores(table.where("false"), F.lit(True)).count() == 0
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>\r\n\r\nWARC/1.1", "", None, "<p>é</p>\r\n\r\nWARC/1.1", "x" * 3_000_000]
     table = spark.createDataFrame([(i, f"http://a/{i}\r\nX: y", h) for i, h in enumerate(html)],
