@@ -162,7 +162,10 @@ def fit_on_labels(stats: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """A quality score for every row of ``documents``."""
+    """A quality score for every row of ``documents``.
+
+    A null text is scored as an empty one, and repeated rows are scored alike.
+    """
     ship_package(spark)
     stats = materialize(documents(spark, root).select(
         "doc_id", statistics(text_of()).alias("stats")))
