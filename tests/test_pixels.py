@@ -185,3 +185,20 @@ def test_release_of_full_size_frames(spark, scratch):
                 assert np.array_equal(px.decode_png(row.content), exact)
             else:
                 assert np.abs(read_jpeg(spark, scratch, row.content).astype(int) - exact).mean() <= 1.5
+
+
+def test_large_images_are_stored_in_small_groups(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from fleetveil.session import materialize_images
+
+    def noise(batches):
+        for batch in batches:
+            yield batch.assign(content=[os.urandom(50_000) for _ in batch.id])
+
+    stored = materialize_images(spark.range(0, 800, 1, 1).mapInPandas(noise, "id long, content binary"))
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in stored.inputFiles()]
+    assert sum(f.num_rows for f in files) == 800
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 200
