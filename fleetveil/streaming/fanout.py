@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetveil.session import stream_settings
 from fleetveil.streaming.stamps import stage_stamp, timer_line
 
 
@@ -35,7 +36,8 @@ def start_frame_timer_fanout(records: DataFrame, frame_dir: str, timer_dir: str,
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 second")
-    return writer.start()
+    with stream_settings(records.sparkSession):
+        return writer.start()
 
 
 def delivered_frames(spark: SparkSession, frame_dir: str) -> DataFrame:

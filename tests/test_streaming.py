@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fleetveil import tables as T
 from fleetveil.operators.joins import one_frame_per_reading
 from fleetveil.plans import folder
+from fleetveil.session import stream_settings
 from fleetveil.sources.commands import parse_commands
 from fleetveil.sources.gps import parse_gps_readings
-from fleetveil.streaming import ingest, runs
+from fleetveil.streaming import ingest, replay, runs
 from fleetveil.streaming.lifecycle import StreamSet
 
 
@@ -175,3 +176,34 @@ def test_named_streams_start_one_another(spark, scratch):
     assert streams.active() == []
     assert [r[:2] for r in streams.log] == [("add", "first"), ("add", "second"), ("remove", "first"),
                                             ("remove", "second")]
+
+
+def test_streams_have_no_more_partitions_than_cores(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    try:
+        with stream_settings(spark):
+            assert int(spark.conf.get(name)) == min(200, spark.sparkContext.defaultParallelism)
+        assert spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_a_slice_of_many_files_is_one_micro_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_ROWS", 20)
+    start = dt.datetime(2026, 3, 2)
+    # Half of the rows come at one time, so one slice has a single row.
+    rows = [(i, start + dt.timedelta(seconds=max(i, 100))) for i in range(200)]
+    table = spark.createDataFrame(rows, "id bigint, msg_ts timestamp").repartition(5)
+    log = replay.SlicedLog(table, f"{scratch}/in", 4)
+    log.edges[-1:] = [int((start - dt.datetime(1970, 1, 1)).total_seconds() + 199) * 10 ** 6, None]
+    log.write()
+    seen = []
+    log.stream().writeStream.foreachBatch(lambda batch, _: seen.append(
+        sorted(r.id for r in batch.select("id").collect()))).option(
+        "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
+    assert log.files == 3 and seen[-1] == [199]
+    assert sorted(i for ids in seen for i in ids) == list(range(200))
+    assert all(a[-1] < b[0] for a, b in zip(filter(None, seen), list(filter(None, seen))[1:]))
+    assert len(seen) == len(log.edges) - 1
