@@ -15,17 +15,16 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import nsmallest
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetveil.llm.common import WORD, documents, text_of
+from fleetveil.llm.common import documents, text_of
 from fleetveil.session import materialize, ship_package
 
 END_OF_DOCUMENT = 1
@@ -33,9 +32,8 @@ END_OF_DOCUMENT = 1
 SHARD_DOCS = 1024
 #: Words that place a document, and the bytes of each one's hash.
 KEY_WORDS, HASH_BYTES = 4, 8
-#: Share of the documents that is read to learn which words are common, and
-#: the share of those above which a word is.
-SAMPLED, COMMON = 0.01, 0.05
+#: Share of the documents above which a word is common.
+COMMON = 0.05
 #: Distinct words whose ids a worker keeps between shards.
 KEPT_WORDS = 1_000_000
 #: The usual BM25 constants: saturation of term counts, length correction.
@@ -177,20 +175,54 @@ def fill_windows(docs: list[np.ndarray], sizes: list[int], window: int,
             scores = index.scores(doc)
 
 
-def content_key(text: str, common: frozenset[bytes]) -> bytes:
-    """The smallest hashes of the text's words, common ones only if it has no others."""
-    words = set(text.encode("utf-8", "replace").lower().split())
-    marks = nsmallest(KEY_WORDS, map(xxhash.xxh64_intdigest, words - common or words))
-    return b"".join(x.to_bytes(HASH_BYTES, "big") for x in marks)
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of each text, each once: rows in order, words by number, and all words."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    flat = split.flatten().dictionary_encode()
+    words, number = flat.dictionary, flat.indices.to_numpy()
+    # White space at either end of a text leaves an empty word.
+    full = pc.not_equal(words, "").to_numpy(zero_copy_only=False)[number]
+    pairs = np.sort((pc.list_parent_indices(split).to_numpy() * len(words) + number)[full])
+    row, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(words), 1))
+    return row, word, words
+
+
+def content_keys(texts: pa.Array, common: pa.Array) -> pa.Array:
+    """The smallest hashes of each text's words, common ones only if it has no others."""
+    row, word, words = distinct_words(texts)
+    rare = ~pc.is_in(words, common).to_numpy(zero_copy_only=False)[word]
+    has_rare = np.zeros(len(texts), bool)
+    has_rare[row[rare]] = True
+    used = rare | ~has_rare[row]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.cast("binary").to_numpy(
+        zero_copy_only=False)), np.uint64, len(words))[word[used]]
+    row = row[used]
+    order = np.lexsort((hashes, row))
+    drawn = order[np.arange(len(row)) - np.searchsorted(row, row) < KEY_WORDS]
+    ends = np.cumsum(np.bincount(row[drawn], minlength=len(texts))) * HASH_BYTES
+    return pa.Array.from_buffers(pa.binary(), len(texts), [
+        None, pa.py_buffer(np.append(0, ends).astype(np.int32)),
+        pa.py_buffer(hashes[drawn].astype(">u8").tobytes())])
+
+
+def parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in parts of a size whose words fit well in memory."""
+    return (texts.slice(i, 2 * SHARD_DOCS) for i in range(0, len(texts), 2 * SHARD_DOCS))
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """Words of many documents, judged by a sample."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    sample = docs.sample(SAMPLED, seed=1).select(words.alias("words"))
-    least = COMMON * sample.count()
-    found = sample.select(F.explode("words").alias("word")).groupBy("word").count()
-    return [r.word for r in found.where((F.col("count") > least) & (F.col("count") > 1)).collect()]
+    """Words of more than one document and a share above ``COMMON`` of all."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in parts(batch.column(0)):
+                _, word, words = distinct_words(texts)
+                found = np.bincount(word, minlength=len(words))
+                yield pa.RecordBatch.from_arrays([words, pa.array(found)], ["word", "docs"])
+
+    least = max(COMMON * docs.count(), 1)
+    found = docs.select("text").mapInArrow(counted, "word string, docs bigint")
+    return [r.word for r in found.groupBy("word").agg(F.sum("docs").alias("docs"))
+            .where(F.col("docs") > least).collect()]
 
 
 def by_content(docs: DataFrame) -> DataFrame:
@@ -199,11 +231,13 @@ def by_content(docs: DataFrame) -> DataFrame:
     Rows of one key are told apart by their number, so that even a table of
     copies is spread evenly.
     """
-    common = frozenset(x.encode() for x in common_words(docs))
+    common = common_words(docs)
 
-    @F.pandas_udf("binary")
-    def key(texts: pd.Series) -> pd.Series:
-        return pd.Series([content_key(x, common) for x in texts], dtype=object)
+    @F.arrow_udf("binary")
+    def key(texts: pa.Array) -> pa.Array:
+        known = pa.array(common, pa.string())
+        return pa.concat_arrays([pa.array([], pa.binary()),
+                                 *(content_keys(part, known) for part in parts(texts))])
 
     # Stored, as the ranges are found by reading the rows once before.
     keyed = materialize(docs.withColumns({"key": key("text"),

@@ -360,3 +360,10 @@ def test_pipeline_stages_on_odd_rows(spark, odd_docs, medium):
     assert rows.count() > 0
     good = corpus_pipeline.good_documents(spark, odd_docs, medium)
     assert good.columns == odd_docs.columns
+
+
+def test_common_words_are_counted_in_all_documents(spark):
+    # Made up for the test: one word in 6 of 100 texts, one in 5, each often in its texts.
+    texts = [" Six six\n" * (i < 6) + "five five " * (i < 5) + f"own{i}" for i in range(100)]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string").repartition(7)
+    assert packing.common_words(docs) == ["six"]
