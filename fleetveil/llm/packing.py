@@ -32,8 +32,9 @@ END_OF_DOCUMENT = 1
 SHARD_DOCS = 1024
 #: Words that place a document, and the bytes of each one's hash.
 KEY_WORDS, HASH_BYTES = 4, 8
-#: Share of the documents above which a word is common.
-COMMON = 0.05
+#: Share of the documents above which a word is common, and of a part of them
+#: up to which a word is not reported at first.
+COMMON, SELDOM = 0.05, 0.01
 #: Distinct words whose ids a worker keeps between shards.
 KEPT_WORDS = 1_000_000
 #: The usual BM25 constants: saturation of term counts, length correction.
@@ -69,10 +70,11 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8", "replace")
         stem = text[:-1] if text[-1] in self.marks else text
-        if not stem.isalpha() or max(stem) > "\xff":
+        if not stem.isalpha() or not stem.isascii() and max(stem) > "\xff":
             self.ids.extend(self._tokenise(text))
         elif stem is text:  # nothing to normalise or split
-            self.ids.extend([t.id for t in self.merge(text.translate(self.letters))])
+            spelt = text.lower() if text.isascii() else text.translate(self.letters)
+            self.ids.extend([t.id for t in self.merge(spelt)])
         else:
             known = self[word[:-1]]
             self.ids.extend(self.ids[self.ends[known]:self.ends[known + 1]])
@@ -87,10 +89,16 @@ class WordIds(dict):
         return [t.id for piece, _ in self.split(self.normalise(word)) for t in self.merge(piece)]
 
     def codes(self, text: str) -> np.ndarray:
-        words = text.encode("utf-8", "replace")
+        return self.codes_of(pa.array([text]))[0]
+
+    def codes_of(self, texts: pa.Array) -> list[np.ndarray]:
+        """The words of each text, in order; each distinct word is looked up once."""
         # The vocabulary has no capitals; only its special tokens tell case.
-        words = (words if b"<|" in words else words.lower()).split()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        row, word, words = numbered_words(
+            pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        known = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        codes = np.array([self[w] if w else 0 for w in known], np.int64)
+        return np.split(codes[word], np.searchsorted(row, np.arange(1, len(texts))))
 
     def token_ids(self, docs: list[np.ndarray]) -> list[np.ndarray]:
         """The ids of each document given by codes, with the end mark."""
@@ -175,14 +183,20 @@ def fill_windows(docs: list[np.ndarray], sizes: list[int], window: int,
             scores = index.scores(doc)
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The words of each text, each once: rows in order, words by number, and all words."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of each text in order: rows, words by number, and all words."""
+    split = pc.ascii_split_whitespace(texts)
     flat = split.flatten().dictionary_encode()
     words, number = flat.dictionary, flat.indices.to_numpy()
     # White space at either end of a text leaves an empty word.
     full = pc.not_equal(words, "").to_numpy(zero_copy_only=False)[number]
-    pairs = np.sort((pc.list_parent_indices(split).to_numpy() * len(words) + number)[full])
+    return pc.list_parent_indices(split).to_numpy()[full], number[full], words
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of each text, each once: rows in order, words by number, and all words."""
+    row, number, words = numbered_words(pc.ascii_lower(texts))
+    pairs = np.sort(row * len(words) + number)
     row, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(words), 1))
     return row, word, words
 
@@ -210,19 +224,41 @@ def parts(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts.slice(i, 2 * SHARD_DOCS) for i in range(0, len(texts), 2 * SHARD_DOCS))
 
 
-def common_words(docs: DataFrame) -> list[str]:
-    """Words of more than one document and a share above ``COMMON`` of all."""
+def word_counts(docs: DataFrame, chosen: list[str] | None = None) -> DataFrame:
+    """How many documents hold each word, by parts of the documents.
+
+    A part reports the ``chosen`` words, or else those in more than the share
+    ``SELDOM`` of it.  ``among`` is the size of the parts that reported a word.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in parts(batch.column(0)):
                 _, word, words = distinct_words(texts)
                 found = np.bincount(word, minlength=len(words))
-                yield pa.RecordBatch.from_arrays([words, pa.array(found)], ["word", "docs"])
+                told = found > SELDOM * len(texts) if chosen is None else pc.is_in(
+                    words, pa.array(chosen, pa.string())).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [words.filter(pa.array(told)), pa.array(found[told]),
+                     pa.array(np.full(told.sum(), len(texts)))], ["word", "docs", "among"])
+
+    found = docs.select("text").mapInArrow(counted, "word string, docs bigint, among bigint")
+    return found.groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("among").alias("among"))
+
 
-    least = max(COMMON * docs.count(), 1)
-    found = docs.select("text").mapInArrow(counted, "word string, docs bigint")
-    return [r.word for r in found.groupBy("word").agg(F.sum("docs").alias("docs"))
-            .where(F.col("docs") > least).collect()]
+def common_words(docs: DataFrame) -> list[str]:
+    """Words of more than one document and a share above ``COMMON`` of all.
+
+    Parts that did not report a word can hold it in few documents only.  Words
+    for which these would decide are counted again, in every part.
+    """
+    total = docs.count()
+    least = max(COMMON * total, 1)
+    found = word_counts(docs).where(
+        F.col("docs") + (total - F.col("among")) * SELDOM > least).collect()
+    common = [r.word for r in found if r.docs > least]
+    if open_ := [r.word for r in found if r.docs <= least]:
+        common += [r.word for r in word_counts(docs, open_).where(F.col("docs") > least).collect()]
+    return common
 
 
 def by_content(docs: DataFrame) -> DataFrame:
@@ -282,9 +318,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048) -> DataFrame:
             words = word_ids(tokenizer_file)
             if len(words) > KEPT_WORDS:
                 word_ids.cache_clear()
-            texts = part.column(1).to_pylist()
-            known = {x: words.codes(x) for x in dict.fromkeys(texts)}  # copies lie together
-            codes = [known[x] for x in texts]
+            codes = words.codes_of(part.column(1))
             ids = words.token_ids(codes)
             names, rows = part.column(0).to_pylist(), []
             for doc, start, length, offset in fill_windows(

@@ -367,3 +367,13 @@ def test_common_words_are_counted_in_all_documents(spark):
     texts = [" Six six\n" * (i < 6) + "five five " * (i < 5) + f"own{i}" for i in range(100)]
     docs = spark.createDataFrame([(x,) for x in texts], "text string").repartition(7)
     assert packing.common_words(docs) == ["six"]
+
+
+def test_only_words_that_parts_hold_often_are_reported_but_counts_are_exact(spark):
+    # Made up for the test: two parts of 2,000 texts; 201 and 199 of all hold a word,
+    # but the second part holds it seldom.
+    texts = [" ".join([f"own{i}", *["more"] * (i < 181 or 2000 <= i < 2020),
+                       *["less"] * (i < 181 or 2000 <= i < 2018)]) for i in range(4000)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(x,) for x in texts], 2), "text string")
+    assert packing.common_words(docs) == ["more"]
+    assert packing.word_counts(docs).count() < 10
