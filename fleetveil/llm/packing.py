@@ -36,7 +36,9 @@ KEY_WORDS, HASH_BYTES = 4, 8
 #: up to which a word is not reported at first.
 COMMON, SELDOM = 0.05, 0.01
 #: Distinct words whose ids a worker keeps between shards.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
+#: Text that is split into words at once, which take some ten times its size.
+SPLIT_BYTES = 4 << 20
 #: The usual BM25 constants: saturation of term counts, length correction.
 K1, B = 1.2, 0.75
 
@@ -92,12 +94,18 @@ class WordIds(dict):
         return self.codes_of(pa.array([text]))[0]
 
     def codes_of(self, texts: pa.Array) -> list[np.ndarray]:
-        """The words of each text, in order; each distinct word is looked up once."""
+        """The words of each text, in order; each distinct word is looked up once.
+
+        Long texts are split into words a few at a time.
+        """
+        if texts.nbytes > SPLIT_BYTES and len(texts) > 1:
+            half = len(texts) // 2
+            return self.codes_of(texts[:half]) + self.codes_of(texts[half:])
         # The vocabulary has no capitals; only its special tokens tell case.
         row, word, words = numbered_words(
             pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
         known = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        codes = np.array([self[w] if w else 0 for w in known], np.int64)
+        codes = np.array([self[w] if w else 0 for w in known], np.int32)
         return np.split(codes[word], np.searchsorted(row, np.arange(1, len(texts))))
 
     def token_ids(self, docs: list[np.ndarray]) -> list[np.ndarray]:
@@ -132,13 +140,16 @@ class Neighbours:
     def __init__(self, docs: list[np.ndarray]):
         n = len(docs)
         counted = [np.unique(x, return_counts=True) for x in docs]
-        doc = np.repeat(np.arange(n), [len(t) for t, _ in counted])
-        terms, term = np.unique(np.concatenate([t for t, _ in counted]), return_inverse=True)
-        found = np.bincount(term, minlength=len(terms))
-        rarity = np.log((n - found + 0.5) / (found + 0.5))[term]
-        useful = (rarity > 0) & (found[term] > 1)
-        count = np.concatenate([c for _, c in counted])[useful]
-        doc, term, rarity = doc[useful], term[useful], rarity[useful]
+        doc = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t, _ in counted])
+        term = np.concatenate([t for t, _ in counted])
+        count = np.concatenate([c.astype(np.int32) for _, c in counted])
+        found = np.bincount(term)
+        rarity = np.log((n - found + 0.5) / (found + 0.5))
+        # Most words are in one document only; they go before anything is computed for them.
+        weighs = (rarity > 0) & (found > 1)
+        useful = weighs[term]
+        doc, term, count = doc[useful], term[useful], count[useful]
+        rarity, term = rarity[term], (np.cumsum(weighs) - 1)[term]
         length = np.array([len(x) for x in docs], float)
         length = (length / max(length.mean(), 1))[doc]
         weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * length))
@@ -146,7 +157,7 @@ class Neighbours:
         self.edges = np.searchsorted(doc, np.arange(n + 1))  # each document's terms
         by_term = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[by_term], weight[by_term]
-        self.first = np.searchsorted(term[by_term], np.arange(len(terms) + 1))
+        self.first = np.searchsorted(term[by_term], np.arange(weighs.sum() + 1))
 
     def scores(self, seed: int) -> np.ndarray:
         terms = self.terms[self.edges[seed]:self.edges[seed + 1]]
@@ -288,8 +299,10 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     in one block unless they are too many for it.
     """
     held = None
-    for batch in batches:
-        held = pa.concat_batches([held, batch]) if held else batch
+    # A batch can hold many long texts, so it is never copied as a whole.
+    for part in (batch.slice(i, SHARD_DOCS) for batch in batches
+                 for i in range(0, batch.num_rows, SHARD_DOCS)):
+        held = pa.concat_batches([held, part]) if held else part
         while held.num_rows > SHARD_DOCS:
             first = [k[:HASH_BYTES] for k in held.column(2).slice(0, SHARD_DOCS + 1).to_pylist()]
             cut = next((i for i in range(SHARD_DOCS, 0, -1) if first[i] != first[i - 1]),
@@ -331,6 +344,8 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048) -> DataFrame:
                 [pa.array(c, pa.binary() if i == 3 else pa.int64())
                  for i, c in enumerate(zip(*rows))],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            del codes, ids, rows
+            pa.default_memory_pool().release_unused()
 
     rows = by_content(docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")))
     return rows.select("doc_id", "text", "key").mapInArrow(packed, PIECES)

@@ -11,6 +11,7 @@ import io
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -181,6 +182,24 @@ def test_packing_prefers_related_documents():
     assert scores[2] > 0 and scores[1] == scores[3] == 0
 
 
+def test_packing_never_copies_a_batch_of_long_texts():
+    batches = [pa.record_batch([range(8192), ["word " * 200] * 8192, [b"%08d" % i for i in range(8192)]],
+                               names=["doc_id", "text", "key"]) for _ in range(2)]
+    before, most, rows = pa.total_allocated_bytes(), 0, 0
+    for shard in packing.shards(iter(batches)):
+        most, rows = max(most, pa.total_allocated_bytes() - before), rows + shard.num_rows
+    assert rows == 2 * 8192
+    assert most < batches[0].nbytes / 2
+
+
+def test_packing_splits_long_texts_in_parts_with_the_same_words(monkeypatch):
+    texts = pa.array(["a b c", "", "c b a d", "d", " e  a "])
+    words = packing.WordIds(packing.default_tokenizer())
+    whole = words.codes_of(texts)
+    monkeypatch.setattr(packing, "SPLIT_BYTES", 8)
+    assert [c.tolist() for c in words.codes_of(texts)] == [c.tolist() for c in whole]
+
+
 def test_packing_brings_distant_copies_together(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 20_000, 40)) for _ in range(1500)]
