@@ -13,6 +13,8 @@ from fleetveil.plans import folder
 from fleetveil.session import stream_settings
 from fleetveil.sources.commands import parse_commands
 from fleetveil.sources.gps import parse_gps_readings
+from fleetveil.streaming import commands as scmd
+from fleetveil.streaming import frames as sfr
 from fleetveil.streaming import ingest, replay, runs
 from fleetveil.streaming.lifecycle import StreamSet
 
@@ -91,6 +93,22 @@ def test_frame_stream_equals_batch_release(spark, small):
     assert got <= want
 
 
+def test_frame_stream_reads_new_frames_once(spark, small, scratch):
+    catalog = T.read_table(spark, small, T.TECHNIQUE_CATALOG)
+    logs = []
+    for name in (T.USER_COMMANDS, T.CAMERA_FRAMES):
+        logs.append(replay.SlicedLog(T.read_table(spark, small, name), f"{scratch}/once-{name}", 1))
+        logs[-1].write()
+    scmd.start_command_state_stream(logs[0].stream(), catalog, f"{scratch}/once-states",
+                                    f"{scratch}/once-ck-states").awaitTermination()
+    query = sfr.start_frame_release_stream(
+        logs[1].stream(), catalog, T.read_table(spark, small, T.SCENE_CLASSES),
+        f"{scratch}/once-states", f"{scratch}/once-out", f"{scratch}/once-ck")
+    query.awaitTermination()
+    read = sum(p["numInputRows"] for p in query.recentProgress)
+    assert read == T.read_table(spark, small, T.CAMERA_FRAMES).count()
+
+
 def test_stamped_lines_are_valid_timer_lines(spark, small):
     from fleetveil.operators.latency import classify_timer_lines
 
