@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,6 +198,25 @@ def test_named_streams_start_one_another(spark, scratch):
                                             ("remove", "second")]
 
 
+def test_a_stream_starts_while_another_has_its_first_batch(spark, scratch):
+    first_batch = threading.Event()
+
+    def waiting(name):
+        return (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 2).load().writeStream
+                .foreachBatch(lambda _rows, _id: first_batch.wait(60) and None).queryName(name)
+                .option("checkpointLocation", f"{scratch}/ck-{name}").start())
+
+    with StreamSet(spark) as streams:
+        streams.attach("first", waiting, wait_s=0)
+        streams.attach("second", waiting, wait_s=0)
+        time.sleep(2)
+        first_batch.set()
+        for name in ("first", "second"):
+            assert streams.wait_until(name, lambda: True)
+    took = {r.stream: r.duration_ns for r in streams.durations().where("action = 'add'").collect()}
+    assert took.keys() == {"first", "second"} and min(took.values()) >= 2e9
+
+
 def test_streams_have_no_more_partitions_than_cores(spark):
     name = "spark.sql.shuffle.partitions"
     before = spark.conf.get(name)
