@@ -15,6 +15,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -62,25 +63,33 @@ class WordIds(dict):
         self.normalise = self.tokenizer.normalizer.normalize_str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
-        self.marks = {m: self._tokenise(m)[0] for m in ".,"}
         # Latin letters as the vocabulary spells them: each stands for itself,
         # whatever surrounds it.
         self.letters = {ord(x): self.split(self.normalise(x))[0][0]
                         for x in map(chr, range(256)) if x.isalpha()}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all words, but keep the vocabulary, which takes long to load."""
+        self.clear()
+        self.marks: dict[str, list[int]] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8", "replace")
-        stem = text[:-1] if text[-1] in self.marks else text
+        stem = text.rstrip(punctuation)
         if not stem.isalpha() or not stem.isascii() and max(stem) > "\xff":
             self.ids.extend(self._tokenise(text))
-        elif stem is text:  # nothing to normalise or split
+        elif len(stem) == len(text):  # nothing to normalise or split
             spelt = text.lower() if text.isascii() else text.translate(self.letters)
             self.ids.extend([t.id for t in self.merge(spelt)])
         else:
-            known = self[word[:-1]]
+            marks = text[len(stem):]  # never joined with the letters before them
+            if marks not in self.marks:
+                self.marks[marks] = self._tokenise(marks)
+            known = self[word[:-len(marks)]]
             self.ids.extend(self.ids[self.ends[known]:self.ends[known + 1]])
-            self.ids.append(self.marks[text[-1]])
+            self.ids.extend(self.marks[marks])
         self.ends.append(len(self.ids))
         self[word] = code = len(self)
         return code
@@ -110,12 +119,14 @@ class WordIds(dict):
 
     def token_ids(self, docs: list[np.ndarray]) -> list[np.ndarray]:
         """The ids of each document given by codes, with the end mark."""
-        flat, ends = np.array(self.ids, "<u4"), np.array(self.ends)
-        out = []
+        flat, first = np.array(self.ids, "<u4"), np.array(self.ends)
+        lengths, out = np.diff(first), []
         for codes in docs:
-            starts = ends[codes]
-            out.append(np.append(flat[ranges(starts, ends[codes + 1] - starts)],
-                                 np.uint32(END_OF_DOCUMENT)).astype("<u4"))
+            sizes = lengths[codes]
+            ids = np.empty(int(sizes.sum()) + 1, "<u4")
+            np.take(flat, ranges(first[codes], sizes), out=ids[:-1], mode="clip")
+            ids[-1] = END_OF_DOCUMENT
+            out.append(ids)
         return out
 
 
@@ -144,12 +155,14 @@ class Neighbours:
         term = np.concatenate([t for t, _ in counted])
         count = np.concatenate([c.astype(np.int32) for _, c in counted])
         found = np.bincount(term)
-        rarity = np.log((n - found + 0.5) / (found + 0.5))
+        # By the number of documents, as there are far more words than that.
+        rarity = np.arange(n + 1)
+        rarity = np.log((n - rarity + 0.5) / (rarity + 0.5))
         # Most words are in one document only; they go before anything is computed for them.
-        weighs = (rarity > 0) & (found > 1)
+        weighs = ((rarity > 0) & (np.arange(n + 1) > 1))[found]
         useful = weighs[term]
         doc, term, count = doc[useful], term[useful], count[useful]
-        rarity, term = rarity[term], (np.cumsum(weighs) - 1)[term]
+        rarity, term = rarity[found[term]], (np.cumsum(weighs) - 1)[term]
         length = np.array([len(x) for x in docs], float)
         length = (length / max(length.mean(), 1))[doc]
         weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * length))
@@ -330,7 +343,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048) -> DataFrame:
         for part in shards(batches):
             words = word_ids(tokenizer_file)
             if len(words) > KEPT_WORDS:
-                word_ids.cache_clear()
+                words.forget()
             codes = words.codes_of(part.column(1))
             ids = words.token_ids(codes)
             names, rows = part.column(0).to_pylist(), []

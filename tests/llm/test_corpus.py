@@ -192,6 +192,16 @@ def test_packing_never_copies_a_batch_of_long_texts():
     assert most < batches[0].nbytes / 2
 
 
+def test_marks_after_a_word_are_tokenised_once(monkeypatch):
+    words, split = packing.WordIds(packing.default_tokenizer()), []
+    tokenise = words._tokenise
+    monkeypatch.setattr(words, "_tokenise", lambda text: split.append(text) or tokenise(text))
+    text = "price$$$ Stra\u00dfe$$$ it's?! off?!"
+    ids, = words.token_ids([words.codes(text)])
+    assert ids[:-1].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(split) == ["$$$", "?!", "it's?!"]
+
+
 def test_packing_splits_long_texts_in_parts_with_the_same_words(monkeypatch):
     texts = pa.array(["a b c", "", "c b a d", "d", " e  a "])
     words = packing.WordIds(packing.default_tokenizer())
